@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import dimension_queries as dq
 from strata.plans import order_queries as oq
+from strata.plans import warehouse_queries as wq
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,5 +40,21 @@ FEED_JOBS: dict[str, Job] = {
 }
 
 
+WAREHOUSE_JOBS: dict[str, Job] = {
+    "replace_partition": wq.replace_partition,
+    "upsert": wq.upsert,
+    "bronze_load": wq.bronze_load,
+    "silver_load": wq.silver_load,
+    "gold_load": wq.gold_load,
+    "batch_run": wq.batch_run,
+    "replay_batches": wq.replay_batches,
+    "validation_history": wq.validation_history,
+    "serving_sales_mart": wq.serving_sales_mart,
+    "backfill_batch": wq.backfill_batch,
+    "resume_replay": wq.resume_replay,
+    "rebuild_silver": wq.rebuild_silver,
+}
+
+
 def all_jobs() -> dict[str, Job]:
-    return dict(FEED_JOBS)
+    return {**FEED_JOBS, **WAREHOUSE_JOBS}

@@ -9,6 +9,8 @@ A closed version's ``datetime_updated`` is its closing time.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,19 +207,38 @@ def check_source_versions(rows: DataFrame) -> None:
         raise ConflictingVersions(f"conflicting rows for customer versions: {sample}")
 
 
-def fold(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+@dataclass
+class Fold:
+    """The result of folding a load into a stored dimension.
+
+    ``touched`` holds the new state of every customer the load names, with a
+    boolean ``changed`` column; ``untouched`` is the rest of the stored
+    dimension.  Persist ``touched`` when it feeds several consumers.
+    """
+
+    untouched: DataFrame
+    touched: DataFrame
+
+    @property
+    def dimension(self) -> DataFrame:
+        """The whole dimension after the fold, with ``partition``."""
+        return self.untouched.unionByName(self.touched.drop("changed"))
+
+    @property
+    def changed(self) -> DataFrame:
+        """New versions and versions closed or corrected by the load."""
+        return self.touched.where(F.col("changed")).drop("changed")
+
+
+def fold(stored: DataFrame, incoming: DataFrame, label: str | None = None) -> Fold:
     """Fold incoming customer rows (one or more batches) into a stored dimension.
 
     ``stored`` has the dimension columns plus ``partition`` (the batch that
     last changed the row).  Rows with a NULL id or update time are rejected;
     for a version sent again the newest batch's attributes win, and the
     incoming batch wins a tie with a stored version.  Only the touched
-    customers' history is re-chained.
-
-    Returns ``(dimension, changed)``: the whole dimension after the fold,
-    and the rows that are new or differ from their stored state (new
-    versions, closed versions, corrected versions), each stamped with the
-    batch that changed it in ``partition``.
+    customers' history is read back and re-chained; changed rows are stamped
+    with ``label``, by default the newest incoming batch label.
     """
     src = versions(incoming).select(
         "id", "datetime_updated", *CUSTOMER_ATTRIBUTES,
@@ -230,25 +251,23 @@ def fold(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
         "id", F.col("valid_from").alias("datetime_updated"), *CUSTOMER_ATTRIBUTES,
         F.col("partition").alias("_label"))
         .join(src.select("id", "datetime_updated"), ["id", "datetime_updated"], "left_anti"))
-    chained = chain_versions(kept.unionByName(src), keep=["_label"])
-    # The newest batch that shaped a row: the one that sent its attributes or
-    # the one that sent the version closing it.
-    new_rows = chained.withColumnRenamed("_label", "partition")
-    old = history.select(*DIMENSION_COLUMNS, F.col("partition").alias("_old_partition"))
-    compared = new_rows.join(
-        old.select("customer_surrogate_id", *[F.col(c).alias(f"_old_{c}") for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"], "_old_partition"),
-        "customer_surrogate_id", "left")
+    chained = chain_versions(kept.unionByName(src)).select(*DIMENSION_COLUMNS)
+    old = history.select(
+        "customer_surrogate_id",
+        *[F.col(c).alias(f"_old_{c}") for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"],
+        F.col("partition").alias("_old_partition"))
+    compared = chained.join(old, "customer_surrogate_id", "left")
     same = F.lit(True)
     for c in DIMENSION_COLUMNS:
         if c != "customer_surrogate_id":
             same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    # Rows that changed are stamped with the newest incoming batch.
-    newest_label = src.select(F.max("_label")).scalar()
-    changed = compared.where(~same).select(*DIMENSION_COLUMNS, newest_label.alias("partition"))
-    unchanged = compared.where(same).select(*DIMENSION_COLUMNS, F.col("_old_partition").alias("partition"))
+    newest_label = F.lit(label) if label else src.select(F.max("_label")).scalar()
+    touched = compared.select(
+        *DIMENSION_COLUMNS,
+        F.when(same, F.col("_old_partition")).otherwise(newest_label).alias("partition"),
+        (~same).alias("changed"))
     untouched = stored.join(touched_ids, "id", "left_anti").select(*DIMENSION_COLUMNS, "partition")
-    dimension = untouched.unionByName(unchanged).unionByName(changed)
-    return dimension, changed
+    return Fold(untouched=untouched, touched=touched)
 
 
 def dimension_from_scratch(incoming: DataFrame) -> DataFrame:
@@ -281,5 +300,5 @@ __all__ = [
     "current_customers", "surrogate_keys", "changes_unmatched", "changes_superseding",
     "changes_expired", "change_set", "stale_rows", "versions_at_cutoffs",
     "customer_as_of", "dimension_integrity", "fold", "dimension_from_scratch",
-    "current_rows", "check_source_versions", "ConflictingVersions", "current_as_of",
+    "current_rows", "check_source_versions", "ConflictingVersions", "current_as_of", "Fold",
 ]

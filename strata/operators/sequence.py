@@ -30,23 +30,32 @@ def _as_number(df: DataFrame, order: str) -> Column:
 
 
 def with_successor(df: DataFrame, key: str, order: str, out: str,
-                   rows_per_slice: int = 200_000) -> DataFrame:
+                   rows_per_slice: int = 200_000, max_hot_keys: int = 10_000) -> DataFrame:
     """Add ``out`` = the next ``order`` value of the same ``key`` (NULL for the last).
 
     ``(key, order)`` should be unique; rows tied on ``order`` are chained in
-    arbitrary order.
+    arbitrary order.  Keys with more than ``rows_per_slice`` rows are hot;
+    there are at most rows / ``rows_per_slice`` of them, so their list is
+    collected (and broadcast back) when it holds at most ``max_hot_keys``
+    entries; otherwise it stays a distributed join.
     """
     pos = _as_number(df, order)
     hot = (df.groupBy(key)
            .agg(F.count(F.lit(1)).alias("_rows"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
            .where(F.col("_rows") > rows_per_slice)
-           .withColumn("_pieces", F.ceil(F.col("_rows") / F.lit(rows_per_slice))))
+           .withColumn("_pieces", F.ceil(F.col("_rows") / F.lit(rows_per_slice)))
+           .drop("_rows"))
+    found = hot.limit(max_hot_keys + 1).collect()
+    if not found:
+        return df.withColumn(out, F.lead(order).over(Window.partitionBy(key).orderBy(order)))
+    if len(found) <= max_hot_keys:
+        hot = F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
     span = F.col("_hi") - F.col("_lo") + F.lit(1)
     sliced = df.join(hot, key, "left").withColumn(
         "_slice",
         F.when(F.col("_pieces").isNull(), F.lit(0).cast("long"))
         .otherwise(F.floor((pos - F.col("_lo")) * F.col("_pieces") / span).cast("long"))
-    ).drop("_rows", "_lo", "_hi", "_pieces")
+    ).drop("_lo", "_hi", "_pieces")
     local = sliced.withColumn(
         out, F.lead(order).over(Window.partitionBy(key, "_slice").orderBy(order)))
     heads = sliced.groupBy(key, "_slice").agg(F.min(order).alias("_head"))

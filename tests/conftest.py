@@ -82,3 +82,9 @@ def assert_same_rows(df, sql: str, folder: str):
         extra = list((g - e).elements())[:3]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"missing {missing}; extra {extra}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The plan as ``DataFrame.explain(mode)`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
