@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import dimension_queries as dq
 from strata.plans import order_queries as oq
+from strata.plans import quality_queries as qq
+from strata.plans import synthetic_queries as sq
 from strata.plans import warehouse_queries as wq
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +39,10 @@ FEED_JOBS: dict[str, Job] = {
     "latest_batch_sales": oq.latest_batch_sales,
     "check_not_null": oq.check_not_null,
     "check_unique": oq.check_unique,
+    "run_suites": qq.run_suites,
+    "quality_gate": qq.quality_gate,
+    "gen_customers": sq.gen_customers,
+    "gen_orders": sq.gen_orders,
 }
 
 

@@ -37,6 +37,27 @@ class _Run:
         return replay(self.wh, self.feeds, self.checks, self.labels, layers=layers, **kw)
 
 
+_REPLAYS: dict[tuple[str, str], tuple[_Run, list]] = {}
+
+
+def replayed(spark: SparkSession, folder: str) -> tuple[_Run, list]:
+    """A warehouse after a full gated replay of ``folder``'s schedule, with its reports.
+
+    Replaying every batch is the expensive part of the jobs below, and
+    their results are all read from the same end state, so one replay per
+    session and input folder is shared.  It is rebuilt when its catalog
+    entries are gone.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    cached = _REPLAYS.get(key)
+    if cached and spark.catalog.databaseExists(cached[0].wh.database):
+        return cached
+    run = _Run(spark, folder, "replay")
+    reports = run.replay()
+    _REPLAYS[key] = (run, reports)
+    return run, reports
+
+
 def _dimension(wh: Warehouse) -> DataFrame:
     return wh.table(DIM_CUSTOMER).select(*DIMENSION_COLUMNS)
 
@@ -47,45 +68,47 @@ def _mart(wh: Warehouse) -> DataFrame:
 
 def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every scheduled batch through the gated warehouse; the final dimension."""
-    run = _Run(spark, folder, "replay")
-    run.replay()
+    run, _ = replayed(spark, folder)
     return _dimension(run.wh)
 
 
 def validation_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored check results of a full gated replay, one row per batch and check."""
-    run = _Run(spark, folder, "history")
-    run.replay()
+    run, _ = replayed(spark, folder)
     return run.wh.table(VALIDATION_RESULTS).select(
         F.col("partition").alias("batch_label"), "layer", "dataset", "check", "column_name",
         "row_count", "unexpected_count", "success")
 
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Gated bronze landing of every batch; the bronze orders table."""
-    run = _Run(spark, folder, "bronze")
-    run.replay(layers=("bronze",))
+    """Gated bronze landing of every batch; the bronze orders table.
+
+    Later layers never change bronze, so the replayed warehouse's bronze
+    table is the bronze-only landing's.
+    """
+    run, _ = replayed(spark, folder)
     return run.wh.table(ORDERS).select(*ORDER_COLUMNS, "partition")
 
 
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Gated bronze and silver for every batch; the fact table."""
-    run = _Run(spark, folder, "silver")
-    run.replay(layers=("bronze", "silver"))
+    """Gated bronze and silver for every batch; the fact table.
+
+    A failed gold gate publishes nothing and leaves silver as it was, so the
+    replayed warehouse's facts are those of a bronze-and-silver run.
+    """
+    run, _ = replayed(spark, folder)
     return run.wh.table(FCT_ORDERS).select(*ORDER_COLUMNS, "customer_surrogate_id", "partition")
 
 
 def gold_load(spark: SparkSession, folder: str) -> DataFrame:
     """Gated run of all layers for every batch; the sales mart table."""
-    run = _Run(spark, folder, "gold")
-    run.replay()
+    run, _ = replayed(spark, folder)
     return _mart(run.wh)
 
 
 def batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """One row per batch and layer of a gated replay: reached, passed, rows published."""
-    run = _Run(spark, folder, "batch-run")
-    reports = run.replay()
+    _, reports = replayed(spark, folder)
     rows = [(r.batch_label, r.layer, r.reached, r.passed, r.published_rows) for r in reports]
     return spark.createDataFrame(
         rows, "batch_label STRING, layer STRING, reached BOOLEAN, passed BOOLEAN, published_rows BIGINT")
@@ -93,15 +116,13 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The serving view after a gated replay: the newest published mart batch."""
-    run = _Run(spark, folder, "serving")
-    run.replay()
+    run, _ = replayed(spark, folder)
     return spark.table(run.wh.create_serving_view())
 
 
 def backfill_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun the newest batch after a full replay; the (unchanged) mart table."""
-    run = _Run(spark, folder, "backfill")
-    run.replay()
+    run, _ = replayed(spark, folder)
     replay(run.wh, run.feeds, run.checks, run.labels[-1:])
     return _mart(run.wh)
 
