@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import open_end, surrogate_key
 from strata.operators.sequence import with_successor
-from strata.operators.versions import current_as_of, timeline, usable_rows, versions
+from strata.operators.versions import timeline, usable_rows, versions
 from strata.sources.feeds import CUSTOMER_ATTRIBUTES
 
 DIMENSION_COLUMNS = ["id", "customer_surrogate_id", "first_name", "last_name", "state_id",
@@ -300,5 +300,5 @@ __all__ = [
     "current_customers", "surrogate_keys", "changes_unmatched", "changes_superseding",
     "changes_expired", "change_set", "stale_rows", "versions_at_cutoffs",
     "customer_as_of", "dimension_integrity", "fold", "dimension_from_scratch",
-    "current_rows", "check_source_versions", "ConflictingVersions", "current_as_of", "Fold",
+    "current_rows", "check_source_versions", "ConflictingVersions", "Fold",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import facts
 from strata.operators.dimension import scd2_dimension
-from strata.operators.quality import Check, checks_from_suites, evaluate
+from strata.operators.quality import checks_from_suites, evaluate
 from strata.session import pin_utc
 from strata.sources.feeds import Feeds, batch_labels
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,10 +70,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "executor can reach (HDFS, S3, ...) before running warehouse jobs")
         path = tempfile.mkdtemp(prefix="strata-")
         spark.conf.set("spark.checkpoint.dir", path)
-    try:
-        spark.sparkContext.setCheckpointDir(path) if not spark.sparkContext.getCheckpointDir() else None
-    except Exception:
-        pass
     return path.rstrip("/")
 
 
@@ -85,12 +80,3 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 def new_database_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path behind a ``file:`` or bare local URI, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

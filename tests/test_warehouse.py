@@ -10,8 +10,7 @@ from strata.plans import warehouse_queries as wq
 from strata.plans.pipeline import replay
 from strata.session import new_database_name, new_run_dir
 from strata.sources.feeds import Feeds, batch_labels
-from strata.sources.tables import (DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART,
-                                   VALIDATION_RESULTS, Warehouse)
+from strata.sources.tables import DIM_CUSTOMER, FCT_ORDERS, ORDERS, VALIDATION_RESULTS, Warehouse
 
 from conftest import assert_same_rows, plan_text
 
