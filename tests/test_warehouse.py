@@ -78,6 +78,14 @@ def test_validation_results_are_recorded_for_failed_gates(replayed):
     assert layers == {"bronze", "silver", "gold"}
 
 
+def test_validation_history_matches_gated_semantics(replayed, small_folder):
+    wh, _ = replayed
+    history = wh.table(VALIDATION_RESULTS).select(
+        F.col("partition").alias("batch_label"), "layer", "dataset", "check", "column_name",
+        "row_count", "unexpected_count", "success")
+    assert_same_rows(history, reference_sql("validation_history"), small_folder)
+
+
 def test_every_current_row_unique_per_id(replayed):
     wh, _ = replayed
     dim = wh.table(DIM_CUSTOMER)
