@@ -145,11 +145,11 @@ def search_index(index: DataFrame, block: list[tuple[np.ndarray, np.ndarray]],
     def hits(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                yield _shard_hits(Shard(row), sent.value, slop)
+                yield from _shard_hits(Shard(row), sent.value, slop)
     return index.mapInPandas(hits, HIT_SCHEMA)
 
 
-def _shard_hits(shard: Shard, block, slop: int) -> pd.DataFrame:
+def _shard_hits(shard: Shard, block, slop: int) -> Iterator[pd.DataFrame]:
     items, begins, stops = [], [], []
     for numbers, phrases in block:
         which, at = shard.search(phrases, slop)
@@ -158,7 +158,7 @@ def _shard_hits(shard: Shard, block, slop: int) -> pd.DataFrame:
         stops.append(at + phrases.shape[1])
     items, begins, stops = map(np.concatenate, (items, begins, stops))
     if not len(items):
-        return pd.DataFrame({"doc_id": [], "items": [], "spans": []})
+        return
     docs = shard.document(begins)
     stops = np.minimum(stops, shard.doc_starts[docs + 1])
     pairs = np.unique(np.stack([docs, items]), axis=1)
@@ -168,7 +168,7 @@ def _shard_hits(shard: Shard, block, slop: int) -> pd.DataFrame:
     spans = np.stack([begins[fresh], np.r_[stops[fresh[1:] - 1], stops[-1]]], axis=1)
     spans -= shard.doc_starts[docs[fresh]][:, None]
     found = np.unique(docs)
-    return pd.DataFrame({
+    yield pd.DataFrame({
         "doc_id": shard.doc_ids[found],
         "items": np.split(pairs[1], np.searchsorted(pairs[0], found[1:])),
         "spans": [[{"start": int(a), "stop": int(b)} for a, b in part]

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import importance, packing, positional_index, secrets, simhash
+from strata.llm import (importance, katz, nearest, packing, positional_index, repeats, secrets,
+                        simhash)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,21 @@ def select_quality_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn as resembling those labelled good and not toxic."""
     labels = table(spark, folder, "labels").selectExpr("doc_id", "quality = 1 AND toxic = 0 AS is_target")
     return importance.resample(spark, table(spark, folder, "documents"), labels)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id divides by 20, the 20 others with the largest inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.nearest(spark, vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, a tenth of them held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return katz.score_documents(spark, table(spark, folder, "documents").withColumn("held_out", held_out))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-byte strings that earlier documents have."""
+    found = repeats.remove_repeats(spark, table(spark, folder, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -29,6 +29,7 @@ class Chunk:
     ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    rows: pa.RecordBatch | None = None  # with all columns
 
 
 @dataclass
@@ -60,7 +61,7 @@ def chunks(batches: Iterable[pa.RecordBatch], target: int = 4 << 20) -> Iterator
         while row < len(ids):
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + target, "right")) - 1)
             yield Chunk(ids[row:end], data[offsets[row]:offsets[end]],
-                        offsets[row:end + 1] - offsets[row])
+                        offsets[row:end + 1] - offsets[row], batch.slice(row, end - row))
             row = end
 
 
