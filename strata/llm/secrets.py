@@ -100,10 +100,17 @@ def fit(samples: DataFrame, threshold: float = 0.0, smoothing: float = 0.5) -> R
         after = counts[row.is_random].setdefault(a, {})
         after[b] = after.get(b, 0) + row["count"]
 
-    def log_probability(of: dict[int, dict[int, int]], a: int, b: int) -> float:
+    def log_probability(of: dict[int, dict[int, int]], overall: list[float], a: int, b: int) -> float:
         after = of.get(a, {})
-        return math.log((after.get(b, 0) + smoothing) / (sum(after.values()) + smoothing * _WIDTH))
-    return RandomnessModel([log_probability(counts[True], a, b) - log_probability(counts[False], a, b)
+        return math.log((after.get(b, 0) + smoothing * _WIDTH * overall[b]) / (sum(after.values()) + smoothing * _WIDTH))
+
+    def character_shares(of: dict[int, dict[int, int]]) -> list[float]:
+        # A rare transition is as likely as its second character, which tells apart
+        # the models on characters that ordinary identifiers hardly use.
+        seen = [smoothing + sum(after.get(b, 0) for after in of.values()) for b in range(_WIDTH)]
+        return [n / sum(seen) for n in seen]
+    models = [(counts[kind], character_shares(counts[kind])) for kind in (True, False)]
+    return RandomnessModel([log_probability(*models[0], a, b) - log_probability(*models[1], a, b)
                             for a in range(_WIDTH) for b in range(_WIDTH)], threshold)
 
 

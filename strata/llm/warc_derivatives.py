@@ -8,6 +8,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: What holds no text of the page, and the tags that end a line.
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<!doctype[^>]*>", re.S | re.I)
@@ -22,7 +23,7 @@ def plain_text(page: str | None) -> str:
     return "\n".join(line for raw in text.split("\n") if (line := " ".join(raw.split())))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _plain_texts(pages: pd.Series) -> pd.Series:
     return pages.map(plain_text)
 
