@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import audit_queries as aq
 from strata.plans import dimension_queries as dq
 from strata.plans import order_queries as oq
 from strata.plans import quality_queries as qq
@@ -41,6 +42,11 @@ FEED_JOBS: dict[str, Job] = {
     "check_unique": oq.check_unique,
     "run_suites": qq.run_suites,
     "quality_gate": qq.quality_gate,
+    "mart_restatement": aq.mart_restatement,
+    "dimension_corrections": aq.dimension_corrections,
+    "customer_churn_by_state": aq.customer_churn_by_state,
+    "order_delivery_lag": aq.order_delivery_lag,
+    "orders_as_placed": aq.orders_as_placed,
     "gen_customers": sq.gen_customers,
     "gen_orders": sq.gen_orders,
 }

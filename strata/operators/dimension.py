@@ -131,30 +131,23 @@ def stale_rows(customer_feed: DataFrame) -> DataFrame:
 # Point-in-time views.
 
 
-def versions_at_cutoffs(dimension: DataFrame, calendar: DataFrame,
-                        broadcast_limit: int = 100_000) -> DataFrame:
+def versions_at_cutoffs(dimension: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each calendar cutoff and customer, the version valid at that instant.
 
-    The calendar is a schedule (a few rows a month).  Below
-    ``broadcast_limit`` rows it is broadcast and matched against each
-    version's interval; above it, versions and cutoffs meet on the
-    calendar month they share instead, so neither side is replicated.
+    Versions and cutoffs meet on the calendar months they share, so a version
+    is only compared with cutoffs near its interval.
     """
     cal = calendar.select("batch_label", "cutoff_at").where(F.col("cutoff_at").isNotNull())
-    n_cutoffs = cal.count()
-    in_interval = ((F.col("valid_from") <= F.col("cutoff_at"))
-                   & (F.col("cutoff_at") < F.col("valid_to")))
-    if n_cutoffs <= broadcast_limit:
-        return dimension.join(F.broadcast(cal), in_interval, "inner")
-    lo = cal.select(F.min("cutoff_at")).scalar()
-    hi = cal.select(F.max("cutoff_at")).scalar()
+    lo, hi = cal.select(F.min("cutoff_at")).scalar(), cal.select(F.max("cutoff_at")).scalar()
     clipped = dimension.where((F.col("valid_from") <= hi) & (F.col("valid_to") > lo))
     months = clipped.withColumn("_month", F.explode(F.sequence(
         F.trunc(F.greatest(F.col("valid_from"), lo), "month"),
         F.trunc(F.least(F.col("valid_to"), hi), "month"),
         F.expr("INTERVAL 1 MONTH"))))
-    cal_m = cal.withColumn("_month", F.trunc("cutoff_at", "month"))
-    return months.join(cal_m, "_month").where(in_interval).drop("_month")
+    in_interval = ((F.col("valid_from") <= F.col("cutoff_at"))
+                   & (F.col("cutoff_at") < F.col("valid_to")))
+    return (months.join(cal.withColumn("_month", F.trunc("cutoff_at", "month")), "_month")
+            .where(in_interval).drop("_month"))
 
 
 def customer_as_of(customer_feed: DataFrame, calendar: DataFrame) -> DataFrame:

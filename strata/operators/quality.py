@@ -46,12 +46,10 @@ class InvalidData(Exception):
         super().__init__(f"{layer} layer did not pass: {', '.join(self.failed)}")
 
 
-def checks_from_suites(suites: DataFrame, limit: int = 10_000) -> list[Check]:
+def checks_from_suites(suites: DataFrame) -> list[Check]:
     """Read the configured checks (a small control table) in a stable order."""
     rows = (suites.select("suite", "layer", "expectation_type", "column_name").distinct()
-            .orderBy("layer", "suite", "expectation_type", "column_name").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} configured checks")
+            .orderBy("layer", "suite", "expectation_type", "column_name").collect())
     checks = [Check(r.suite, r.layer, r.expectation_type, r.column_name) for r in rows]
     for c in checks:
         if c.expectation_type not in CHECK_TYPES:

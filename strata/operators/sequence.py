@@ -1,16 +1,11 @@
 """Successor lookup within a key that stays balanced when one key is hot.
 
 ``lead(order) OVER (PARTITION BY key ORDER BY order)`` sends every row of a
-key to one task, so a key holding a third of the rows becomes a third of
-the job on one core.  Here a key with more than ``rows_per_slice`` rows is
-cut into contiguous slices of its ``order`` range (equal width between its
-exact minimum and maximum, about ``rows_per_slice`` rows each when spread
-evenly).  Each (key, slice) is chained locally, and the last row of a
-slice takes the first value of the key's next non-empty slice.  The slice
-heads are one row per (key, slice), so every window stays small.
-
-All inputs to the slicing are exact aggregates, so a recomputed partition
-(after a lost executor) is sliced the same way.
+key to one task.  Here each key is chained within fixed periods (UTC days,
+or equal ranges of numbers), and the last row of a period takes the first
+value of the key's next period.  The periods do not depend on the data, so
+outlying values change nothing and no counting job runs first; the window
+over a key's periods holds one row for each of them.
 """
 
 from __future__ import annotations
@@ -19,49 +14,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+#: Width of a period of numeric values.
+NUMBERS_PER_PERIOD = 100_000
+
 
-def _as_number(df: DataFrame, order: str) -> Column:
-    dtype = df.schema[order].dataType
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(order).cast("timestamp"))
-    if isinstance(dtype, DateType):
-        return F.unix_date(F.col(order))
-    return F.col(order).cast("double")
+def _period(df: DataFrame, order: str) -> Column:
+    if isinstance(df.schema[order].dataType, (TimestampType, TimestampNTZType, DateType)):
+        return F.to_date(order)
+    return F.floor(F.col(order) / NUMBERS_PER_PERIOD)
 
 
-def with_successor(df: DataFrame, key: str, order: str, out: str,
-                   rows_per_slice: int = 200_000, max_hot_keys: int = 10_000) -> DataFrame:
+def with_successor(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
     """Add ``out`` = the next ``order`` value of the same ``key`` (NULL for the last).
 
     ``(key, order)`` should be unique; rows tied on ``order`` are chained in
-    arbitrary order.  Keys with more than ``rows_per_slice`` rows are hot;
-    there are at most rows / ``rows_per_slice`` of them, so their list is
-    collected (and broadcast back) when it holds at most ``max_hot_keys``
-    entries; otherwise it stays a distributed join.
+    arbitrary order.
     """
-    pos = _as_number(df, order)
-    hot = (df.groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_rows"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-           .where(F.col("_rows") > rows_per_slice)
-           .withColumn("_pieces", F.ceil(F.col("_rows") / F.lit(rows_per_slice)))
-           .drop("_rows"))
-    found = hot.limit(max_hot_keys + 1).collect()
-    if not found:
-        return df.withColumn(out, F.lead(order).over(Window.partitionBy(key).orderBy(order)))
-    if len(found) <= max_hot_keys:
-        hot = F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
-    span = F.col("_hi") - F.col("_lo") + F.lit(1)
-    sliced = df.join(hot, key, "left").withColumn(
-        "_slice",
-        F.when(F.col("_pieces").isNull(), F.lit(0).cast("long"))
-        .otherwise(F.floor((pos - F.col("_lo")) * F.col("_pieces") / span).cast("long"))
-    ).drop("_lo", "_hi", "_pieces")
-    local = sliced.withColumn(
-        out, F.lead(order).over(Window.partitionBy(key, "_slice").orderBy(order)))
-    heads = sliced.groupBy(key, "_slice").agg(F.min(order).alias("_head"))
-    next_heads = heads.select(
-        key, "_slice",
-        F.lead("_head").over(Window.partitionBy(key).orderBy("_slice")).alias("_next_head"))
-    return (local.join(next_heads, [key, "_slice"], "left")
+    dealt = df.withColumn("_period", _period(df, order))
+    local = dealt.withColumn(out, F.lead(order).over(Window.partitionBy(key, "_period").orderBy(order)))
+    heads = dealt.groupBy(key, "_period").agg(F.min(order).alias("_head"))
+    following = heads.select(
+        F.col(key).alias("_key"), F.col("_period").alias("_own"),
+        F.lead("_head").over(Window.partitionBy(key).orderBy("_period")).alias("_next_head"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_period").eqNullSafe(F.col("_own"))
+    return (local.join(following, same, "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("_next_head")))
-            .drop("_slice", "_next_head"))
+            .drop("_period", "_key", "_own", "_next_head"))

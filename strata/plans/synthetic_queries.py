@@ -19,14 +19,10 @@ def _customer_count(feeds: Feeds, spark: SparkSession) -> int:
     return feeds.customers(spark).where(F.col("id").isNotNull()).select(F.count_distinct("id")).first()[0]
 
 
-def _state_codes(feeds: Feeds, spark: SparkSession, limit: int = 10_000) -> list[str]:
-    """The feed's distinct state codes, trimmed and upper-cased (a short list)."""
-    codes = (feeds.customers(spark).select(F.upper(F.trim("state_id")).alias("s"))
-             .where(F.col("s").isNotNull() & (F.col("s") != "")).distinct()
-             .orderBy("s").limit(limit + 1).collect())
-    if len(codes) > limit:
-        raise ValueError(f"more than {limit} distinct state codes")
-    return [r.s for r in codes]
+def _state_codes(feeds: Feeds, spark: SparkSession) -> DataFrame:
+    """The feed's distinct state codes (state_id), trimmed and upper-cased."""
+    return (feeds.customers(spark).select(F.upper(F.trim("state_id")).alias("state_id"))
+            .where(F.col("state_id") != "").distinct())
 
 
 def gen_customers(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,

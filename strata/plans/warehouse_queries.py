@@ -37,7 +37,7 @@ class _Run:
         return replay(self.wh, self.feeds, self.checks, self.labels, layers=layers, **kw)
 
 
-_REPLAYS: dict[tuple[str, str], tuple[_Run, list]] = {}
+_REPLAYS: dict[tuple, tuple[_Run, list]] = {}
 
 
 def replayed(spark: SparkSession, folder: str) -> tuple[_Run, list]:
@@ -45,10 +45,14 @@ def replayed(spark: SparkSession, folder: str) -> tuple[_Run, list]:
 
     Replaying every batch is the expensive part of the jobs below, and
     their results are all read from the same end state, so one replay per
-    session and input folder is shared.  It is rebuilt when its catalog
-    entries are gone.
+    session and state of the input files is shared.  It is rebuilt when a
+    feed's files change or its catalog entries are gone.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    feeds = Feeds.in_folder(folder)
+    files = [df.agg(F.count_distinct("_metadata.file_path"), F.max("_metadata.file_modification_time"),
+                    F.count("*")).first()
+             for df in (feeds.customers(spark), feeds.orders(spark), feeds.calendar(spark), feeds.suites(spark))]
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), *map(tuple, files))
     cached = _REPLAYS.get(key)
     if cached and spark.catalog.databaseExists(cached[0].wh.database):
         return cached

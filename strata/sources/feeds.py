@@ -66,15 +66,12 @@ class Feeds:
         return spark.read.schema(EXPECTATION_SUITES_SCHEMA).parquet(self.expectation_suites)
 
 
-def batch_labels(calendar: DataFrame, limit: int = 100_000) -> list[str]:
+def batch_labels(calendar: DataFrame) -> list[str]:
     """The scheduled labels in order.
 
     The schedule is a small control table (a couple of rows per month), so
-    its labels come to the driver to sequence batch runs; the bound guards
-    against pointing this at a data table by mistake.
+    its labels come to the driver to sequence batch runs.
     """
     rows = (calendar.select("batch_label").where("batch_label IS NOT NULL")
-            .distinct().orderBy("batch_label").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"batch calendar holds more than {limit} labels")
+            .distinct().orderBy("batch_label").collect())
     return [r.batch_label for r in rows]

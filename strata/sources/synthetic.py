@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Given names and family names the generator draws from.
@@ -23,8 +23,8 @@ LAST_NAMES = ["Abbott", "Baker", "Castro", "Dalton", "Eriksen", "Fischer", "Garc
 ITEMS = ["chair", "car", "toy"]
 
 
-def _pick(values: list[str] | Column, seed: int, field: str, row: Column) -> Column:
-    arr = F.array(*[F.lit(v) for v in values]) if isinstance(values, list) else values
+def _pick(values: list[str], seed: int, field: str, row: Column) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
     return F.element_at(arr, (F.pmod(F.xxhash64(F.lit(seed), F.lit(field), row), F.size(arr)) + 1).cast("int"))
 
 
@@ -34,18 +34,21 @@ def _uuid_like(seed: int, field: str, row: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def customers(spark: SparkSession, n: int, states: list[str], seed: int,
+def customers(spark: SparkSession, n: int, states: DataFrame, seed: int,
               run_time: datetime) -> DataFrame:
-    """``n`` customers with ids 0..n-1, names, a state from ``states`` and times ``run_time``."""
-    if not states:
+    """``n`` customers with ids 0..n-1, names, a state_id from ``states`` and times ``run_time``."""
+    numbered = states.select("state_id", F.row_number().over(Window.orderBy("state_id")).alias("_number"))
+    count = numbered.count()
+    if not count:
         raise ValueError("no state codes to draw from")
     row = F.col("id")
     when = F.lit(run_time).cast("timestamp")
-    return spark.range(n).select(
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit("state_id"), row), F.lit(count)) + 1
+    return spark.range(n).withColumn("_number", drawn).join(numbered, "_number").select(
         row.cast("int").alias("id"),
         _pick(FIRST_NAMES, seed, "first_name", row).alias("first_name"),
         _pick(LAST_NAMES, seed, "last_name", row).alias("last_name"),
-        _pick(states, seed, "state_id", row).alias("state_id"),
+        "state_id",
         when.alias("datetime_created"), when.alias("datetime_updated"))
 
 

@@ -5,7 +5,7 @@ import pytest
 from strata.jobs import FEED_JOBS
 from strata.plans import reference_sql, reference_sql_names
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 ORACLE_JOBS = [n for n in reference_sql_names() if n in FEED_JOBS]
 

@@ -4,7 +4,7 @@ import pytest
 
 from strata.jobs import FEED_JOBS
 
-from conftest import plan_text
+from helpers import plan_text
 
 # customer_as_of matches versions to calendar cutoffs by interval; the
 # calendar is broadcast after its size is checked, which plans a

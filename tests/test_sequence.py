@@ -20,20 +20,21 @@ def _rows(df):
     return sorted(((r.k, r.t, r.nxt) for r in df.select("k", "t", "nxt").collect()), key=key)
 
 
-def test_hot_key_is_sliced_and_matches_plain_lead(spark):
+def test_outlying_and_bunched_times_match_plain_lead(spark):
     base = datetime(2024, 1, 1)
-    # key 1 is hot (300 rows, bunched at both ends of its range); keys 2-4 are small
-    rows = [(1, base + timedelta(seconds=s)) for s in list(range(150)) + list(range(10_000, 10_150))]
+    # key 1 is hot: 300 rows on two days and one row in the year 1
+    rows = [(1, base + timedelta(seconds=s)) for s in list(range(150)) + list(range(100_000, 100_150))]
+    rows += [(1, datetime(1, 1, 2))]
     rows += [(k, base + timedelta(minutes=m)) for k in (2, 3, 4) for m in range(5)]
     rows += [(None, base), (None, base + timedelta(days=1))]
     df = spark.createDataFrame(rows, "k long, t timestamp")
-    got = with_successor(df, "k", "t", "nxt", rows_per_slice=20)
+    got = with_successor(df, "k", "t", "nxt")
     assert _rows(got) == _rows(_plain(df))
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 400)), min_size=0, max_size=120, unique=True))
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-400_000, 400_000)), min_size=0, max_size=120, unique=True))
 def test_matches_plain_lead_on_random_input(spark, pairs):
     df = spark.createDataFrame(pairs, "k long, t long")
-    got = with_successor(df, "k", "t", "nxt", rows_per_slice=7)
+    got = with_successor(df, "k", "t", "nxt")
     assert _rows(got) == _rows(_plain(df))

@@ -48,7 +48,8 @@ def test_same_rows_whatever_the_partitioning(spark, root):
     a = sorted(map(tuple, sq.gen_orders(spark, folder, seed=3).collect()))
     b = sorted(map(tuple, sq.gen_orders(spark, folder, seed=3).repartition(7).collect()))
     assert a == b
-    made = synthetic.customers(spark, 50, ["AA", "BB"], 3, datetime(2024, 1, 1))
+    states = spark.createDataFrame([("AA",), ("BB",)], "state_id string")
+    made = synthetic.customers(spark, 50, states, 3, datetime(2024, 1, 1))
     c = sorted(map(tuple, made.collect()))
     d = sorted(map(tuple, made.repartition(5).collect()))
     assert c == d

@@ -12,7 +12,7 @@ from strata.session import new_database_name, new_run_dir
 from strata.sources.feeds import Feeds, batch_labels
 from strata.sources.tables import DIM_CUSTOMER, FCT_ORDERS, ORDERS, VALIDATION_RESULTS, Warehouse
 
-from conftest import assert_same_rows, plan_text
+from helpers import assert_same_rows, plan_text
 
 LAST_LABEL = "2024-04-01-02-00-00"  # includes an incident batch that fails bronze
 
