@@ -76,11 +76,14 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> np.
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])],
                                          ["bucket", "target", "raw"])
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "is_target")), "doc_id")
-    found = (labelled.mapInArrow(counts, "bucket long, target long, raw long")
-             .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas())
-    models = np.full((2, 1 << BUCKET_BITS), smoothing)
-    models[:, found.bucket.astype(np.int64)] += found[["target", "raw"]].to_numpy(np.float64).T
-    target, raw = np.log(models / models.sum(axis=1, keepdims=True))
+    found = (labelled.mapInArrow(counts, "bucket long, target long, raw long").groupBy("bucket")
+             .agg(F.sum("target").cast("int").alias("target"), F.sum("raw").cast("int").alias("raw"))
+             .select(F.col("bucket").cast("int"), "target", "raw").toPandas())
+    target, raw = (np.full(1 << BUCKET_BITS, smoothing) for _ in range(2))
+    for model, name in ((target, "target"), (raw, "raw")):
+        model[found.bucket.to_numpy()] += found[name].to_numpy()
+        model /= model.sum()
+        np.log(model, out=model)
     return target - raw
 
 
