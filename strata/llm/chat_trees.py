@@ -64,10 +64,12 @@ def best_paths(spark: SparkSession, messages: DataFrame, paths_per_tree: int = 1
         last = reach[-1]
         further = last.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
                               F.col("total").alias("more"), F.col("n").alias("n_more"))
-        (last.join(further, ["tree_id", "above"], "left")
+        # Messages that have reached their root stay as they are.
+        (last.where("above IS NOT NULL").join(further, ["tree_id", "above"], "left")
          .select("tree_id", "message_id", F.col("next").alias("above"),
                  (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
                  (F.col("n") + F.coalesce("n_more", F.lit(0))).alias("n"))
+         .unionByName(last.where("above IS NULL"))
          .write.parquet(f"{folder}/{len(reach)}"))
         reach.append(spark.read.parquet(f"{folder}/{len(reach)}"))
     parents = reach[0].where("above IS NOT NULL").select("tree_id", F.col("above").alias("message_id"))
