@@ -21,6 +21,8 @@ from strata.llm.text import (PUNCTUATION, SPACES, Chunk, WordHasher, chunks, fin
 from strata.session import new_run_dir
 
 BUCKET_BITS = 20
+#: Buckets that travel to the driver together, as one array.
+PIECE_BITS = 12
 PASSAGE_WORDS = 8
 #: Labelled documents that the models are fitted on at most, chosen by a hash of their id.
 MOST_LABELS = 200_000
@@ -40,7 +42,7 @@ def worst_passages(ratios: np.ndarray, chunk: Chunk, hasher: WordHasher) -> np.n
     """The lowest sum of log ratios over the passages of each text; 0 without words."""
     worst = np.full(len(chunk.ids), np.inf)
     for buckets, first in hashed_words(chunk, hasher):
-        sums = np.concatenate([[0.0], np.cumsum(ratios[buckets])])
+        sums = np.concatenate([[0.0], np.cumsum(ratios[buckets], dtype=np.float64)])
         sizes = np.diff(first)
         some = np.flatnonzero(sizes)
         if not len(some):
@@ -58,7 +60,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> np.
     Fitted on documents with a label (doc_id, is_target); all of them are the raw text.
 
     A word counts once for each document, so repetition does not drown others.
-    At most 2^20 rows of counts reach the driver.
+    The driver receives one 4-byte number for each of the 2^20 buckets.
     """
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = WordHasher(), np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -76,15 +78,23 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> np.
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])],
                                          ["bucket", "target", "raw"])
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "is_target")), "doc_id")
-    found = (labelled.mapInArrow(counts, "bucket long, target long, raw long").groupBy("bucket")
-             .agg(F.sum("target").cast("int").alias("target"), F.sum("raw").cast("int").alias("raw"))
-             .select(F.col("bucket").cast("int"), "target", "raw").toPandas())
-    target, raw = (np.full(1 << BUCKET_BITS, smoothing) for _ in range(2))
-    for model, name in ((target, "target"), (raw, "raw")):
-        model[found.bucket.to_numpy()] += found[name].to_numpy()
-        model /= model.sum()
-        np.log(model, out=model)
-    return target - raw
+
+    def dense(piece: pa.Table) -> pa.Table:
+        target, raw = (piece[name].to_numpy() for name in ("target", "raw"))
+        bucket = piece["bucket"].to_numpy()
+        logs = np.zeros(1 << PIECE_BITS, np.float32)
+        logs[bucket & (len(logs) - 1)] = np.log(target + smoothing) - np.log(raw + smoothing)
+        return pa.table({"piece": [int(bucket[0]) >> PIECE_BITS], "logs": [logs.tobytes()],
+                         "target": [int(target.sum())], "raw": [int(raw.sum())]})
+    pieces = (labelled.mapInArrow(counts, "bucket long, target long, raw long").groupBy("bucket")
+              .agg(F.sum("target").alias("target"), F.sum("raw").alias("raw"))
+              .groupBy(F.shiftright("bucket", PIECE_BITS)).applyInArrow(
+                  dense, "piece long, logs binary, target long, raw long").collect())
+    ratios = np.zeros((1 << BUCKET_BITS - PIECE_BITS, 1 << PIECE_BITS), np.float32)
+    for piece in pieces:
+        ratios[piece.piece] = np.frombuffer(piece.logs, np.float32)
+    n_target, n_raw = (sum(piece[name] for piece in pieces) + smoothing * ratios.size for name in ("target", "raw"))
+    return ratios.ravel() + np.float32(np.log(n_raw) - np.log(n_target))
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -142,7 +152,7 @@ def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame, keep_targe
      .withColumn("draw", F.col("log_weight") - noise * F.log(-F.log(uniform)))
      .write.parquet(f"{folder}/weights"))
     weights = spark.read.parquet(f"{folder}/weights")
-    level = (weights.join(F.broadcast(labels.where(held_out & F.col("is_target"))), "doc_id")
+    level = (weights.join(labels.where(held_out & F.col("is_target")), "doc_id")
              .agg(F.percentile("log_weight", 1 - keep_targets)).first()[0])
     if level is None:
         return weights
