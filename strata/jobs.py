@@ -63,6 +63,7 @@ WAREHOUSE_JOBS: dict[str, Job] = {
     "validation_history": wq.validation_history,
     "serving_sales_mart": wq.serving_sales_mart,
     "backfill_batch": wq.backfill_batch,
+    "daily_batch": wq.daily_batch,
     "resume_replay": wq.resume_replay,
     "rebuild_silver": wq.rebuild_silver,
 }

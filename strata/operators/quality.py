@@ -38,11 +38,15 @@ class Check:
 
 
 class InvalidData(Exception):
-    """A quality gate failed; the message names every failed check."""
+    """A quality gate failed; the message names every failed check.
+
+    ``reports`` describes the batch's layers when a whole batch run raises it.
+    """
 
     def __init__(self, layer: str, failed: list[str]):
         self.layer = layer
         self.failed = sorted(failed)
+        self.reports: list = []
         super().__init__(f"{layer} layer did not pass: {', '.join(self.failed)}")
 
 

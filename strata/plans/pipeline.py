@@ -177,16 +177,22 @@ class BatchJob:
 
     # -- one batch ------------------------------------------------------------
     def run(self, label: str | None = None, layers: tuple[str, ...] = LAYERS) -> list[LayerReport]:
-        """Run the layers for one label; returns one report per layer."""
+        """Run the layers for one label; returns one report per layer.
+
+        A failed gate raises :class:`InvalidData`, which carries the reports.
+        """
         label = resolve_label(label)
         reports: list[LayerReport] = []
         datasets: dict[str, DataFrame] = {}
-        stopped = False
+        failure: InvalidData | None = None
+        # Results of an earlier run must not stay for layers that this one may not reach.
+        publish.replace_partition(self.wh, VALIDATION_RESULTS, self.wh.table(VALIDATION_RESULTS),
+                                  {"partition": label}, rows=0)
         try:
             for layer in LAYERS:
                 if layer not in layers:
                     continue
-                if stopped:
+                if failure:
                     reports.append(LayerReport(label, layer, False, None, 0))
                     continue
                 try:
@@ -200,10 +206,13 @@ class BatchJob:
                 except InvalidData as err:
                     log.warning("batch %s: %s", label, err)
                     reports.append(LayerReport(label, layer, True, False, 0, err.failed))
-                    stopped = True
+                    failure = err
         finally:
             self._release()
         self._step(label, "finished")
+        if failure:
+            failure.reports = reports
+            raise failure
         return reports
 
 
@@ -230,7 +239,10 @@ def replay(wh: Warehouse, feeds: Feeds, checks: list[Check], labels: list[str],
     for label in labels:
         if label in done:
             continue
-        batch = job.run(label, layers)
+        try:
+            batch = job.run(label, layers)
+        except InvalidData as failure:
+            batch = failure.reports
         reports.extend(batch)
         outcome = "passed" if all(r.passed for r in batch) else "stopped"
         record_finished(wh, label, outcome)

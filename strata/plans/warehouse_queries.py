@@ -131,6 +131,31 @@ def backfill_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(run.wh)
 
 
+def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the newest batch against the warehouse that all earlier ones left.
+
+    One row per table: its rows before and after, and the rows that changed.
+    For the dimension these are new, closed and corrected versions, for the
+    other tables the rows of the batch.
+    """
+    run = _Run(spark, folder, "daily")
+    newest = run.labels[-1] if run.labels else None
+    replay(run.wh, run.feeds, run.checks, run.labels[:-1])
+    tables = (CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART)
+    before = {spec.name: run.wh.table(spec).count() for spec in tables}
+    # An upsert writes a new copy of the table, so this still reads the old one.
+    old_versions = _dimension(run.wh)
+    replay(run.wh, run.feeds, run.checks, run.labels[-1:])
+    rows = []
+    for spec in tables:
+        after = run.wh.table(spec)
+        changed = (_dimension(run.wh).exceptAll(old_versions) if spec is DIM_CUSTOMER
+                   else after.where(F.col("partition") == newest))
+        rows.append((spec.name, before[spec.name], after.count(), changed.count()))
+    return spark.createDataFrame(
+        rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT, changed_rows BIGINT")
+
+
 def resume_replay(spark: SparkSession, folder: str, stop_at: tuple[str, str] | None = None) -> DataFrame:
     """Stop a replay partway, restart it from storage alone, and finish it.
 

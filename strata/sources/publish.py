@@ -46,7 +46,8 @@ def replace_partition(wh: Warehouse, spec: TableSpec, df: DataFrame,
     only committed partitions are swapped, so a failed job leaves the old
     rows readable.  An empty batch cannot name its partition through its
     rows, so it clears the partition with a static overwrite (there is
-    nothing to lose mid-write).
+    nothing to lose mid-write).  Without rows, ``partition`` may name only the
+    first partition columns, to clear every partition below them.
     """
     spark = wh.spark
     table = wh.table_name(spec)
@@ -54,10 +55,11 @@ def replace_partition(wh: Warehouse, spec: TableSpec, df: DataFrame,
     out = df.select(*cols)
     empty = (rows == 0) if rows is not None else out.isEmpty()
     if empty:
-        data_cols = [c for c in cols if c not in spec.partition_by]
+        data_cols = [c for c in cols if c not in partition]
         spark.createDataFrame([], out.select(*data_cols).schema).createOrReplaceTempView("_strata_empty")
-        spec_sql = ", ".join(f"{quote(k)} = '{v.replace(chr(39), chr(39) * 2)}'"
-                             for k, v in partition.items())
+        spec_sql = ", ".join(
+            f"{quote(k)} = '{partition[k].replace(chr(39), chr(39) * 2)}'" if k in partition else quote(k)
+            for k in spec.partition_by)
         with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec_sql}) "
                       f"SELECT {', '.join(quote(c) for c in data_cols)} FROM _strata_empty")
