@@ -204,9 +204,11 @@ def check_source_versions(rows: DataFrame) -> None:
 class Fold:
     """The result of folding a load into a stored dimension.
 
-    ``touched`` holds the new state of every customer the load names, with a
-    boolean ``changed`` column; ``untouched`` is the rest of the stored
-    dimension.  Persist ``touched`` when it feeds several consumers.
+    ``touched`` holds the new state of every customer the load names, with two
+    boolean columns: ``changed`` marks new, closed and corrected versions, and
+    ``stale`` every row that the stored table lacks in this form (a version
+    sent again as it was only adds to ``sent``).  ``untouched`` is the rest of
+    the stored dimension.  Persist ``touched`` when it feeds several consumers.
     """
 
     untouched: DataFrame
@@ -214,73 +216,94 @@ class Fold:
 
     @property
     def dimension(self) -> DataFrame:
-        """The whole dimension after the fold, with ``partition``."""
-        return self.untouched.unionByName(self.touched.drop("changed"))
+        """The whole dimension after the fold."""
+        return self.untouched.unionByName(self.touched.drop("changed", "stale"))
 
     @property
     def changed(self) -> DataFrame:
         """New versions and versions closed or corrected by the load."""
-        return self.touched.where(F.col("changed")).drop("changed")
+        return self.touched.where(F.col("changed")).drop("changed", "stale")
+
+    @property
+    def to_store(self) -> DataFrame:
+        """The rows to merge into the stored table."""
+        return self.touched.where(F.col("stale")).drop("changed", "stale")
+
+
+def _sendings(incoming: DataFrame) -> DataFrame:
+    """(id, datetime_updated, sent): what each batch sent for the version, by batch label."""
+    entry = F.struct(F.col("batch_label").alias("label"), *CUSTOMER_ATTRIBUTES)
+    return (usable_rows(incoming).groupBy("id", "datetime_updated", "batch_label")
+            .agg(F.max(entry).alias("_entry"))
+            .groupBy("id", "datetime_updated").agg(F.sort_array(F.collect_list("_entry")).alias("sent")))
 
 
-def fold(stored: DataFrame, incoming: DataFrame, label: str | None = None) -> Fold:
+def _with_attributes(rows: DataFrame) -> DataFrame:
+    """Add the attributes that the greatest batch label in ``sent`` gave."""
+    newest = F.element_at("sent", -1)
+    return rows.select("*", *[newest[a].alias(a) for a in CUSTOMER_ATTRIBUTES])
+
+
+def fold(stored: DataFrame, incoming: DataFrame) -> Fold:
     """Fold incoming customer rows (one or more batches) into a stored dimension.
 
-    ``stored`` has the dimension columns plus ``partition`` (the batch that
-    last changed the row).  Rows with a NULL id or update time are rejected;
-    for a version sent again the newest batch's attributes win, and the
-    incoming batch wins a tie with a stored version.  Only the touched
-    customers' history is read back and re-chained; changed rows are stamped
-    with ``label``, by default the newest incoming batch label.
+    ``stored`` has the dimension columns and ``sent``, the attributes that each
+    batch sent for the version.  Rows with a NULL id or update time are
+    rejected.  The greatest batch label decides a version's attributes, in
+    whatever order batches are folded, so folding an old batch again neither
+    undoes a later correction nor changes anything else.  Only the touched
+    customers' history is read back and re-chained.
     """
-    src = versions(incoming).select(
-        "id", "datetime_updated", *CUSTOMER_ATTRIBUTES,
-        F.col("attrs_label").alias("_label"))
+    src = _sendings(incoming)
     touched_ids = src.select("id").distinct()
     history = stored.join(touched_ids, "id", "left_semi")
-    # Stored versions keyed by their own time (valid_from): closing a version
-    # rewrites its datetime_updated, so that column no longer names it.
-    kept = (history.select(
-        "id", F.col("valid_from").alias("datetime_updated"), *CUSTOMER_ATTRIBUTES,
-        F.col("partition").alias("_label"))
-        .join(src.select("id", "datetime_updated"), ["id", "datetime_updated"], "left_anti"))
-    chained = chain_versions(kept.unionByName(src)).select(*DIMENSION_COLUMNS)
-    old = history.select(
-        "customer_surrogate_id",
-        *[F.col(c).alias(f"_old_{c}") for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"],
-        F.col("partition").alias("_old_partition"))
-    compared = chained.join(old, "customer_surrogate_id", "left")
-    same = F.lit(True)
-    for c in DIMENSION_COLUMNS:
-        if c != "customer_surrogate_id":
-            same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    newest_label = F.lit(label) if label else src.select(F.max("_label")).scalar()
-    touched = compared.select(
-        *DIMENSION_COLUMNS,
-        F.when(same, F.col("_old_partition")).otherwise(newest_label).alias("partition"),
-        (~same).alias("changed"))
-    untouched = stored.join(touched_ids, "id", "left_anti").select(*DIMENSION_COLUMNS, "partition")
+    # Stored versions are named by valid_from: closing one rewrites its datetime_updated.
+    both = (history.select("id", F.col("valid_from").alias("datetime_updated"), F.col("sent").alias("_old"))
+            .unionByName(src.withColumnRenamed("sent", "_new"), allowMissingColumns=True)
+            .groupBy("id", "datetime_updated")
+            .agg(F.first("_old", ignorenulls=True).alias("_old"), F.first("_new", ignorenulls=True).alias("_new")))
+    resent = F.coalesce(F.transform("_new", lambda n: n["label"]), F.array().cast("array<string>"))
+    kept = F.filter("_old", lambda o: ~F.array_contains(resent, o["label"]))
+    merged = both.select("id", "datetime_updated", F.sort_array(F.flatten(
+        F.array_compact(F.array(F.col("_new"), kept)))).alias("sent"))
+    chained = chain_versions(_with_attributes(merged), keep=["sent"])
+    compared = [c for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"]
+    old = history.select("customer_surrogate_id", F.struct(*compared).alias("_row"), F.col("sent").alias("_sent"))
+    changed = ~F.struct(*compared).eqNullSafe(F.col("_row"))
+    touched = chained.join(old, "customer_surrogate_id", "left").select(
+        *DIMENSION_COLUMNS, "sent", changed.alias("changed"),
+        (changed | ~F.col("sent").eqNullSafe(F.col("_sent"))).alias("stale"))
+    untouched = stored.join(touched_ids, "id", "left_anti").select(*DIMENSION_COLUMNS, "sent")
     return Fold(untouched=untouched, touched=touched)
 
 
 def dimension_from_scratch(incoming: DataFrame) -> DataFrame:
-    """Fold every batch of ``incoming`` into an empty dimension, stamping ``partition``.
+    """Fold every batch of ``incoming`` into an empty dimension, with ``sent`` and ``partition``.
 
     ``partition`` is the newest batch that shaped the row: the one that sent
     its attributes or the one that first sent the version closing it.
     """
-    vers = versions(incoming)
-    chained = with_successor(vers, "id", "datetime_updated", "_next_t")
-    closing = vers.select("id", F.col("datetime_updated").alias("_next_t"),
-                          F.col("first_label").alias("_closed_in"))
-    stamped = chained.join(closing, ["id", "_next_t"], "left")
-    t, nxt = F.col("datetime_updated"), F.col("_next_t")
-    return stamped.select(
-        "id", surrogate_key("id", "datetime_updated").alias("customer_surrogate_id"),
-        *CUSTOMER_ATTRIBUTES,
-        F.coalesce(nxt, t).alias("datetime_updated"), nxt.isNull().alias("current"),
-        t.alias("valid_from"), F.coalesce(nxt, open_end()).alias("valid_to"),
-        F.greatest(F.col("attrs_label"), F.coalesce(F.col("_closed_in"), F.col("attrs_label"))).alias("partition"))
+    vers = _with_attributes(_sendings(incoming))
+    closing = vers.select("id", F.col("datetime_updated").alias("valid_to"),
+                          F.col("sent")[0]["label"].alias("_closed_in"))
+    # greatest() skips NULL, which stands for a version that is still open.
+    return (chain_versions(vers, keep=["sent"]).join(closing, ["id", "valid_to"], "left")
+            .select(*DIMENSION_COLUMNS, "sent",
+                    F.greatest(F.element_at("sent", -1)["label"], "_closed_in").alias("partition")))
+
+
+def current_as_of_batch(dimension: DataFrame, customers: DataFrame, label: str) -> DataFrame:
+    """The versions of ``customers`` (id) that were current after batch ``label``.
+
+    Versions and attributes that only later batches sent are left out, so a
+    batch that runs again finds what it found the first time.
+    """
+    known = F.filter("sent", lambda s: s["label"] <= label)
+    rows = (dimension.join(customers.select("id").distinct(), "id", "left_semi")
+            .select("id", "customer_surrogate_id", "valid_from", known.alias("sent"))
+            .where(F.size("sent") > 0))
+    top = rows.groupBy("id").agg(F.max(F.struct("valid_from", "customer_surrogate_id", "sent")).alias("_top"))
+    return _with_attributes(top.select("id", "_top.customer_surrogate_id", "_top.valid_from", "_top.sent")).drop("sent")
 
 
 def current_rows(dimension: DataFrame) -> DataFrame:
@@ -293,5 +316,5 @@ __all__ = [
     "current_customers", "surrogate_keys", "changes_unmatched", "changes_superseding",
     "changes_expired", "change_set", "stale_rows", "versions_at_cutoffs",
     "customer_as_of", "dimension_integrity", "fold", "dimension_from_scratch",
-    "current_rows", "check_source_versions", "ConflictingVersions", "Fold",
+    "current_as_of_batch", "current_rows", "check_source_versions", "ConflictingVersions", "Fold",
 ]

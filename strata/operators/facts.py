@@ -90,7 +90,7 @@ def orphan_orders(orders: DataFrame, customer_feed: DataFrame) -> DataFrame:
 def mart_from_facts(facts: DataFrame, current_dimension: DataFrame) -> DataFrame:
     """The gold count: facts joined to current versions on the surrogate key.
 
-    ``current_dimension`` must hold only current rows.  A fact keyed to a
+    ``current_dimension`` must hold only versions that are current as of the batch.  A fact keyed to a
     closed version (or to no version) counts under a NULL state.
     """
     counted = (facts.groupBy("customer_surrogate_id", utc_date("delivered_on").alias("deliver_date"))

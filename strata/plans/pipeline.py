@@ -6,11 +6,11 @@ For a batch B:
   are checked, the results recorded, and both published by replacing
   partition B;
 * **silver** - B's customers are folded into the SCD2 dimension and B's
-  orders keyed to the folded dimension's current versions; both are
+  orders keyed to the versions that are current as of B; both are
   checked *before* either is published (changed dimension rows upserted
   by surrogate key, facts replacing partition B);
-* **gold** - B's facts are counted per delivery date and current customer
-  state, checked, and published as mart partition B.
+* **gold** - B's facts are counted per delivery date and customer state as
+  of B, checked, and published as mart partition B.
 
 Check results are stored before a gate decides.  A failed gate raises
 :class:`~strata.operators.quality.InvalidData` naming every failed check;
@@ -31,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.dimension import Fold, check_source_versions, current_rows, fold
+from strata.operators.dimension import Fold, check_source_versions, current_as_of_batch, fold
 from strata.operators.facts import key_facts, mart_from_facts
 from strata.operators.quality import Check, InvalidData, failed_checks, run_checks
 from strata.sources import publish
@@ -144,17 +144,17 @@ class BatchJob:
         require_inputs(bronze, LAYER_INPUTS["silver"])
         incoming = bronze["customer"].withColumn("batch_label", F.lit(label))
         check_source_versions(incoming.where(F.col("id").isNotNull() & F.col("datetime_updated").isNotNull()))
-        folded = fold(self.wh.table(DIM_CUSTOMER), incoming, label)
+        folded = fold(self.wh.table(DIM_CUSTOMER), incoming)
         result = Fold(untouched=folded.untouched, touched=self._keep(folded.touched))
         dimension = result.dimension
-        facts = self._keep(key_facts(bronze["orders"], current_rows(dimension)))
+        customers = bronze["orders"].select(F.col("customer_id").alias("id"))
+        facts = self._keep(key_facts(bronze["orders"], current_as_of_batch(dimension, customers, label)))
         datasets = {"dim_customer": dimension, "fct_orders": facts}
         counts = self._gate(label, "silver", datasets)
-        changed = result.changed
-        changed_rows = changed.count()
-        if changed_rows:
+        changed_rows, stale_rows = result.touched.select(F.count_if("changed"), F.count_if("stale")).first()
+        if stale_rows:
             publish.upsert(
-                self.wh, DIM_CUSTOMER, publish.stamp(changed.drop("partition"), label, self.load_time),
+                self.wh, DIM_CUSTOMER, publish.stamp(result.to_store, label, self.load_time),
                 step_hook=lambda step: self._step(label, f"silver:dimension_{step}"))
         self._step(label, "silver:dimension_published")
         n_facts = self._count(counts, "fct_orders", facts)
@@ -166,7 +166,9 @@ class BatchJob:
 
     def gold(self, label: str, silver: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], int]:
         require_inputs(silver, LAYER_INPUTS["gold"])
-        mart = self._keep(mart_from_facts(silver["fct_orders"], current_rows(silver["dim_customer"])))
+        customers = silver["fct_orders"].select(F.col("customer_id").alias("id"))
+        mart = self._keep(mart_from_facts(
+            silver["fct_orders"], current_as_of_batch(silver["dim_customer"], customers, label)))
         datasets = {"sales_mart": mart}
         counts = self._gate(label, "gold", datasets)
         rows = self._count(counts, "sales_mart", mart)

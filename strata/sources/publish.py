@@ -92,8 +92,6 @@ def upsert(wh: Warehouse, spec: TableSpec, source: DataFrame,
     """
     if spec.mode != UPSERT:
         raise ValueError(f"{spec.name} is not an upserted table")
-    spark = wh.spark
-    table = wh.table_name(spec)
     cols = spec.column_names
     src = source.select(*cols).distinct()
     check_unique_keys(src, list(spec.keys))
@@ -103,16 +101,14 @@ def upsert(wh: Warehouse, spec: TableSpec, source: DataFrame,
     merged.write.mode("errorifexists").parquet(location)
     if step_hook:
         step_hook("copy_written")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+    wh.switch_to(spec, location)
 
 
 def rewrite_table(wh: Warehouse, spec: TableSpec, df: DataFrame) -> None:
     """Replace an upserted table whole: write a new copy, then switch to it."""
     location = wh.next_copy(spec)
     df.select(*spec.column_names).write.mode("errorifexists").parquet(location)
-    wh.spark.sql(f"ALTER TABLE {wh.table_name(spec)} SET LOCATION '{location}'")
-    wh.spark.catalog.refreshTable(wh.table_name(spec))
+    wh.switch_to(spec, location)
 
 
 def replace_partitions_of(wh: Warehouse, spec: TableSpec, df: DataFrame) -> None:

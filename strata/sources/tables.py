@@ -61,7 +61,10 @@ DIM_CUSTOMER = TableSpec(
     "dim_customer", "silver",
     "id BIGINT, customer_surrogate_id STRING, first_name STRING, last_name STRING, "
     "state_id STRING, datetime_created TIMESTAMP, datetime_updated TIMESTAMP, "
-    "current BOOLEAN, valid_from TIMESTAMP, valid_to TIMESTAMP",
+    "current BOOLEAN, valid_from TIMESTAMP, valid_to TIMESTAMP, "
+    # What each batch sent for the version, by batch label.
+    "sent ARRAY<STRUCT<label: STRING, first_name: STRING, last_name: STRING, state_id: STRING, "
+    "datetime_created: TIMESTAMP>>",
     keys=("customer_surrogate_id",), mode=UPSERT, partition_by=())
 FCT_ORDERS = TableSpec(
     "fct_orders", "silver",
@@ -95,7 +98,7 @@ class Warehouse:
     root: str
     database: str
     serving_database: str = ""
-    _own_copies: list[str] = field(default_factory=list)
+    _own_copies: dict[str, list[str]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -123,9 +126,20 @@ class Warehouse:
 
     def next_copy(self, spec: TableSpec) -> str:
         taken = [int(d[1:]) for d in self.copies(spec) if d[1:].isdigit()]
-        path = f"{self.location(spec)}/v{(max(taken) + 1 if taken else 0):06d}"
-        self._own_copies.append(path)
-        return path
+        return f"{self.location(spec)}/v{(max(taken) + 1 if taken else 0):06d}"
+
+    def switch_to(self, spec: TableSpec, location: str) -> None:
+        """Point the table at a copy that this object has just written.
+
+        The copy before it stays for readers that began earlier; older ones are
+        removed if this object wrote them.
+        """
+        self.spark.sql(f"ALTER TABLE {self.table_name(spec)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.table_name(spec))
+        own = self._own_copies.setdefault(spec.name, [])
+        own.append(location)
+        while len(own) > 2:
+            fs.delete_own(self.spark, own.pop(0))
 
     # -- DDL --------------------------------------------------------------
     def _create(self, spec: TableSpec, location: str) -> None:

@@ -60,13 +60,12 @@ def fold_customers(wh: Warehouse, landing: str, checkpoint: str, files_per_trigg
             if batch.isEmpty():
                 return
             label = batch.select(F.max("batch_label")).first()[0]
-            result = fold(wh.table(DIM_CUSTOMER), batch, label)
-            changed = result.changed.persist()
+            rows = fold(wh.table(DIM_CUSTOMER), batch).to_store.persist()
             try:
-                if not changed.isEmpty():
-                    publish.upsert(wh, DIM_CUSTOMER, publish.stamp(changed.drop("partition"), label))
+                if not rows.isEmpty():
+                    publish.upsert(wh, DIM_CUSTOMER, publish.stamp(rows, label))
             finally:
-                changed.unpersist()
+                rows.unpersist()
         finally:
             batch.unpersist()
 

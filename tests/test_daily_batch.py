@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.daily import run_batch
-from strata.operators.quality import InvalidData
+from strata.operators.quality import InvalidData, checks_from_suites
+from strata.plans.pipeline import replay
 from strata.plans.warehouse_queries import daily_batch
 from strata.session import new_database_name
-from strata.sources.tables import VALIDATION_RESULTS, Warehouse
+from strata.sources.feeds import Feeds
+from strata.sources.tables import ALL_TABLES, DIM_CUSTOMER, RUN_LEDGER, VALIDATION_RESULTS, Warehouse
 
 FIRST, SECOND = "2024-01-01-02-00-00", "2024-01-02-02-00-00"
 
@@ -68,3 +70,40 @@ def test_failed_gates_raise_and_a_rerun_replaces_all_results(spark, tmp_path):
     assert [r.reached for r in failure.value.reports] == [True, False, False]
     results = Warehouse(spark, root, database).table(VALIDATION_RESULTS)
     assert {(r.layer, r.success) for r in results.where(F.col("partition") == FIRST).collect()} == {("bronze", False)}
+
+
+def test_rerun_of_the_oldest_batch_changes_no_table(spark, tmp_path):
+    """The second batch corrects the first one's version and adds a newer one."""
+    root, database = str(tmp_path / "warehouse"), new_database_name("daily")
+    feeds = write_feeds(
+        tmp_path,
+        [f"('{FIRST}', 1, 'CA', '2023-05-01')", f"('{FIRST}', 2, 'TX', '2023-05-01')",
+         f"('{SECOND}', 1, 'NY', '2023-05-01')", f"('{SECOND}', 2, 'WA', '2023-06-01')"],
+        [f"('{FIRST}', 'o1', 1)", f"('{FIRST}', 'o2', 2)", f"('{SECOND}', 'o3', 1)"])
+
+    def contents():
+        warehouse = Warehouse(spark, root, database)
+        return {spec.name: sorted(repr(r) for r in warehouse.table(spec).drop("etl_inserted").collect())
+                for spec in ALL_TABLES if spec is not RUN_LEDGER}
+
+    run_batch(spark, feeds, root, FIRST, database)
+    run_batch(spark, feeds, root, SECOND, database)
+    before = contents()
+    assert any("state_id='CA'" in row for row in before["sales_mart"])  # as of the first batch
+    run_batch(spark, feeds, root, FIRST, database)
+    after = contents()
+    # Its check results count the dimension's rows as it is now.
+    assert {k: v for k, v in after.items() if k != "validation_results"} == {
+        k: v for k, v in before.items() if k != "validation_results"}
+
+
+def test_only_two_copies_of_the_dimension_stay(spark, tmp_path):
+    labels = [f"2024-01-0{day}-02-00-00" for day in range(1, 5)]
+    feeds = write_feeds(tmp_path, [f"('{label}', {n}, 'CA', '2023-05-01')" for n, label in enumerate(labels)],
+                        [f"('{label}', 'o{n}', {n})" for n, label in enumerate(labels)])
+    inputs = Feeds.in_folder(feeds)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database_name("copies")).create()
+    replay(warehouse, inputs, checks_from_suites(inputs.suites(spark)), labels)
+    assert warehouse.table(DIM_CUSTOMER).count() == 4
+    # The empty first copy was not switched to, so it counts apart.
+    assert len(warehouse.copies(DIM_CUSTOMER)) <= 3

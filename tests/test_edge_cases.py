@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.dimension import ConflictingVersions, check_source_versions, fold, scd2_dimension
+from strata.operators.dimension import (DIMENSION_COLUMNS, ConflictingVersions, check_source_versions,
+                                         dimension_from_scratch, fold, scd2_dimension)
 from strata.operators.quality import Check, InvalidData, evaluate
 from strata.session import new_database_name, new_run_dir
 from strata.sources import publish
@@ -116,8 +117,7 @@ def test_fold_matches_full_build_with_late_and_same_time_rows(spark):
           (None, "n", "n", "S0", T, t1, "L2", T), (3, "c", "z", "S6", T, None, "L2", T)]
     feed1 = spark.createDataFrame(b1, FEED)
     feed = spark.createDataFrame(b1 + b2, FEED)
-    stored = scd2_dimension(feed1).withColumn("partition", F.lit("L1"))
-    folded = fold(stored, spark.createDataFrame(b2, FEED), "L2").dimension.drop("partition")
+    folded = fold(dimension_from_scratch(feed1), spark.createDataFrame(b2, FEED)).dimension.select(*DIMENSION_COLUMNS)
     expected = scd2_dimension(feed)
     assert folded.exceptAll(expected).count() == 0 and expected.exceptAll(folded).count() == 0
     current = {(r.id, r.state_id) for r in expected.where("current").collect()}
