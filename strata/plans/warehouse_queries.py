@@ -181,32 +181,31 @@ def resume_replay(spark: SparkSession, folder: str, stop_at: tuple[str, str] | N
     return _dimension(restarted)
 
 
-def rebuild_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the dimension and every fact partition from stored bronze batches.
+def refold_silver(wh: Warehouse) -> None:
+    """Rebuild the dimension and all facts from the stored bronze batches.
 
-    Bronze is landed for every batch without gates.  Silver is dropped and
-    recreated; the dimension is refolded from all bronze customers in one
-    pass and rewritten whole, and every batch's facts are keyed as of their
-    batch and written in one dynamic overwrite that replaces each partition.
+    The dimension is refolded from all bronze customers in one pass and
+    rewritten whole.  Every batch's facts are keyed as of their batch; facts
+    of batches that bronze does not hold are removed.
     """
-    run = _Run(spark, folder, "rebuild")
-    wh = run.wh
-    customers = run.feeds.customers(spark)
-    orders = run.feeds.orders(spark)
-    publish.replace_partitions_of(wh, CUSTOMER, publish.stamp(customers, "").withColumn(
-        "partition", F.col("batch_label")))
-    publish.replace_partitions_of(wh, ORDERS, publish.stamp(orders, "").withColumn(
-        "partition", F.col("batch_label")))
     wh.drop_layer("silver")
     wh.create()
-    bronze_customers = wh.table(CUSTOMER).select(*CUSTOMER_COLUMNS, F.col("partition").alias("batch_label"))
-    bronze_orders = wh.table(ORDERS).select(*ORDER_COLUMNS, F.col("partition").alias("batch_label"))
-    dim = dimension_from_scratch(bronze_customers)
-    publish.rewrite_table(wh, DIM_CUSTOMER, dim.withColumn("etl_inserted", F.current_timestamp()))
-    facts = fact_orders(bronze_orders, bronze_customers)
-    publish.replace_partitions_of(wh, FCT_ORDERS, facts.withColumns(
-        {"etl_inserted": F.current_timestamp(), "partition": F.col("batch_label")}))
-    return wh.table(FCT_ORDERS).select(*ORDER_COLUMNS, "customer_surrogate_id", "partition")
+    customers = wh.table(CUSTOMER).select(*CUSTOMER_COLUMNS, F.col("partition").alias("batch_label"))
+    orders = wh.table(ORDERS).select(*ORDER_COLUMNS, F.col("partition").alias("batch_label"))
+    now = F.current_timestamp()
+    publish.rewrite_table(wh, DIM_CUSTOMER, dimension_from_scratch(customers).withColumn("etl_inserted", now))
+    facts = fact_orders(orders, customers).withColumns({"etl_inserted": now, "partition": F.col("batch_label")})
+    publish.replace_partitions_of(wh, FCT_ORDERS, facts, clear=True)
+
+
+def rebuild_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every batch in bronze without gates, then rebuild silver from it; the facts."""
+    run = _Run(spark, folder, "rebuild")
+    for spec, feed in ((CUSTOMER, run.feeds.customers(spark)), (ORDERS, run.feeds.orders(spark))):
+        publish.replace_partitions_of(run.wh, spec, publish.stamp(feed, "").withColumn(
+            "partition", F.col("batch_label")))
+    refold_silver(run.wh)
+    return run.wh.table(FCT_ORDERS).select(*ORDER_COLUMNS, "customer_surrogate_id", "partition")
 
 
 # -- the two publishing modes on their own -----------------------------------

@@ -111,8 +111,8 @@ def rewrite_table(wh: Warehouse, spec: TableSpec, df: DataFrame) -> None:
     wh.switch_to(spec, location)
 
 
-def replace_partitions_of(wh: Warehouse, spec: TableSpec, df: DataFrame) -> None:
-    """Replace every partition that ``df`` has rows for (one dynamic overwrite)."""
-    with _session_conf(wh.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+def replace_partitions_of(wh: Warehouse, spec: TableSpec, df: DataFrame, clear: bool = False) -> None:
+    """Replace every partition that ``df`` has rows for; with ``clear`` the others are emptied."""
+    with _session_conf(wh.spark, "spark.sql.sources.partitionOverwriteMode", "static" if clear else "dynamic"):
         df.select(*spec.column_names).write.insertInto(wh.table_name(spec), overwrite=True)
     wh.spark.catalog.refreshTable(wh.table_name(spec))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from strata.daily import run_batch
 from strata.operators.quality import InvalidData, checks_from_suites
 from strata.plans.pipeline import replay
-from strata.plans.warehouse_queries import daily_batch
+from strata.plans.warehouse_queries import daily_batch, refold_silver
 from strata.session import new_database_name
+from strata.sources import publish
 from strata.sources.feeds import Feeds
-from strata.sources.tables import ALL_TABLES, DIM_CUSTOMER, RUN_LEDGER, VALIDATION_RESULTS, Warehouse
+from strata.sources.tables import ALL_TABLES, DIM_CUSTOMER, FCT_ORDERS, RUN_LEDGER, VALIDATION_RESULTS, Warehouse
 
 FIRST, SECOND = "2024-01-01-02-00-00", "2024-01-02-02-00-00"
 
@@ -96,6 +97,16 @@ def test_rerun_of_the_oldest_batch_changes_no_table(spark, tmp_path):
     assert {k: v for k, v in after.items() if k != "validation_results"} == {
         k: v for k, v in before.items() if k != "validation_results"}
 
+    # Silver is damaged: no dimension, and facts of a batch that never was.
+    warehouse = Warehouse(spark, root, database)
+    publish.rewrite_table(warehouse, DIM_CUSTOMER, warehouse.table(DIM_CUSTOMER).where("false"))
+    publish.replace_partition(warehouse, FCT_ORDERS, warehouse.table(FCT_ORDERS).withColumn(
+        "partition", F.lit("1999")), {"partition": "1999"})
+    refold_silver(warehouse)
+    rebuilt = contents()
+    assert rebuilt["fct_orders"] == before["fct_orders"]
+    assert len(rebuilt["dim_customer"]) == len(before["dim_customer"]) == 3
+
 
 def test_only_two_copies_of_the_dimension_stay(spark, tmp_path):
     labels = [f"2024-01-0{day}-02-00-00" for day in range(1, 5)]
