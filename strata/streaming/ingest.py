@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.operators.dimension import fold
 from strata.sources import publish
 from strata.sources.feeds import CUSTOMER_FEED_SCHEMA, ORDER_COLUMNS, ORDER_FEED_SCHEMA
-from strata.sources.tables import DIM_CUSTOMER, Warehouse
+from strata.sources.tables import DIM_CUSTOMER, ORDERS, Warehouse
 
 
 def _landed(spark: SparkSession, schema: str, landing: str, files_per_trigger: int) -> DataFrame:
@@ -47,7 +47,8 @@ def ingest_orders(spark: SparkSession, landing: str, table_path: str, checkpoint
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The bronze orders the stream committed (read through the sink's log)."""
-    return spark.read.parquet(table_path)
+    # With a schema, batch labels that look like dates stay strings.
+    return spark.read.schema(ORDERS.ddl_columns).parquet(table_path)
 
 
 def fold_customers(wh: Warehouse, landing: str, checkpoint: str, files_per_trigger: int = 1) -> None:
