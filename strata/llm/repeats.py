@@ -4,7 +4,8 @@ A window is a string of ``length`` bytes.  Each window is named by the smallest
 hash of the 16-byte strings in it, so equal windows have equal names, and runs of
 windows with one name form segments.  Only segments whose name occurs in several
 documents go on: their distinct contents are dealt out by name, and each task
-builds the transform of its contents.  Starting from the interval of all suffixes,
+builds the transform of its contents.  A name with many contents is dealt out in
+blocks, whose windows are then compared by hash.  Starting from the interval of all suffixes,
 backward extension splits intervals breadth first, which finds common prefixes by
 increasing length; it stops at ``length``, when suffixes that are still together
 begin with the same window.
@@ -29,8 +30,10 @@ from strata.session import new_run_dir
 ANCHOR = 16
 NAME_BITS = 40
 _FLUSH = 2_000_000
-#: Bytes of segments that a task transforms at once; one name's segments stay together.
+#: Bytes of segments that a task transforms at once.
 TRANSFORM_BYTES = 4 << 20
+#: A name with more bytes of segments is dealt out in blocks of about this size.
+BLOCK_BYTES = 1 << 18
 
 
 def segments(chunk: Chunk, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -180,31 +183,85 @@ def common_prefix_classes(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
     return order, interval
 
 
+def joined(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of all contents with a gap after each, starts, first byte and row of each window)."""
+    sizes = rows.bytes.map(len).to_numpy(np.int64)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    symbols = np.zeros(int((sizes + 1).sum()), np.int64)
+    symbols[ranges(starts, sizes)] = np.frombuffer(b"".join(rows.bytes), np.uint8).astype(np.int64) + 1
+    return symbols, starts, ranges(starts, sizes - length + 1), np.repeat(np.arange(len(rows)), sizes - length + 1)
+
+
+def least_documents(rows: pd.DataFrame, symbols: np.ndarray, windows: np.ndarray, owner: np.ndarray,
+                    length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest document that has each window, and one window of each distinct content."""
+    order, interval = common_prefix_classes(symbols, length)
+    # Only suffixes with a whole window inside their content count.
+    first = np.full(len(symbols), np.iinfo(np.int64).max)
+    first[windows] = rows["first"].to_numpy()[owner]
+    of_suffix = np.empty(len(symbols), np.int64)
+    of_suffix[order] = interval
+    least = np.minimum.reduceat(first[order], np.flatnonzero(np.diff(interval, prepend=-1)))
+    return least[of_suffix[windows]], np.unique(of_suffix[windows], return_index=True)[1]
+
+
+def runs_of(rows: pd.DataFrame, least: np.ndarray, starts: np.ndarray, windows: np.ndarray, owner: np.ndarray,
+            length: int) -> pd.DataFrame:
+    """Join neighbouring windows with the same smallest document."""
+    runs = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])])
+    stops = np.r_[runs[1:], len(least)]
+    base = starts[owner[runs]]
+    return pd.DataFrame({"content": rows.content.to_numpy()[owner[runs]], "from": windows[runs] - base,
+                         "to": windows[stops - 1] - base + length, "first": least[runs]})
+
+
+def window_hashes(symbols: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    return xxh64((symbols - (symbols > 0)).astype(np.uint8), windows, windows + length).view(np.int64)
+
+
+def name_blocks(segments: DataFrame) -> DataFrame:
+    """(name, blocks) for names with more than ``BLOCK_BYTES`` of segments."""
+    size = F.sum(F.octet_length("bytes"))
+    return (segments.groupBy("name").agg(F.ceil(size / BLOCK_BYTES).cast("int").alias("blocks"))
+            .where("blocks > 1"))
+
+
+def first_in_blocks(spark: SparkSession, contents: DataFrame, length: int, folder: str) -> DataFrame:
+    """``first_documents`` for contents with a ``block``, of names too large for one task.
+
+    Each block reports its distinct windows once, so a window that is everywhere
+    makes one row a block; the smallest document of all blocks then goes back to them.
+    """
+    contents.write.parquet(f"{folder}/blocks")
+    contents = spark.read.parquet(f"{folder}/blocks")
+
+    def report(rows: pd.DataFrame) -> pd.DataFrame:
+        symbols, _, windows, owner = joined(rows, length)
+        least, distinct = least_documents(rows, symbols, windows, owner, length)
+        return pd.DataFrame({"name": rows.name.iloc[0], "block": rows.block.iloc[0],
+                             "window": window_hashes(symbols, windows[distinct], length), "first": least[distinct]})
+
+    def judge(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        symbols, starts, windows, owner = joined(rows, length)
+        known = known.sort_values("window")
+        at = np.searchsorted(known.window.to_numpy(), window_hashes(symbols, windows, length))
+        return runs_of(rows, known["first"].to_numpy()[at], starts, windows, owner, length)
+    (contents.groupBy("name", "block").applyInPandas(report, "name long, block int, window long, first long")
+     .write.parquet(f"{folder}/windows"))
+    windows = spark.read.parquet(f"{folder}/windows")
+    known = windows.drop("first").join(windows.groupBy("window").agg(F.min("first").alias("first")), "window")
+    return (contents.groupBy("name", "block").cogroup(known.groupBy("name", "block"))
+            .applyInPandas(judge, "content long, from int, to int, first long"))
+
+
 def first_documents(contents: DataFrame, length: int) -> DataFrame:
     """For each distinct content (name, content, bytes, first: its smallest doc_id), runs of
     windows (start, stop) and the smallest document that has them."""
     def judge(held: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(held)
-        sizes = rows.bytes.map(len).to_numpy()
-        starts = np.cumsum(sizes + 1) - sizes - 1
-        symbols = np.zeros(int((sizes + 1).sum()), np.int64)
-        symbols[ranges(starts, sizes)] = np.frombuffer(b"".join(rows.bytes), np.uint8).astype(np.int64) + 1
-        order, interval = common_prefix_classes(symbols, length)
-        # Only suffixes with a whole window inside their content count.
-        owner = np.full(len(symbols), -1)
-        windows = ranges(starts, sizes - length + 1)
-        owner[windows] = np.repeat(np.arange(len(rows)), sizes - length + 1)
-        first = rows["first"].to_numpy()
-        of_suffix = np.where(owner[order] >= 0, first[owner[order]], np.iinfo(np.int64).max)
-        heads = np.flatnonzero(np.diff(interval, prepend=-1))
-        least = np.empty(len(symbols), np.int64)
-        least[order] = np.minimum.reduceat(of_suffix, heads)[interval]
-        least, row = least[windows], owner[windows]
-        runs = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (row[1:] != row[:-1])])
-        stops = np.r_[runs[1:], len(least)]
-        base = starts[row[runs]]
-        return pd.DataFrame({"content": rows.content.to_numpy()[row[runs]], "from": windows[runs] - base,
-                             "to": windows[stops - 1] - base + length, "first": least[runs]})
+        symbols, starts, windows, owner = joined(rows, length)
+        least, _ = least_documents(rows, symbols, windows, owner, length)
+        return runs_of(rows, least, starts, windows, owner, length)
 
     def judged(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -266,8 +323,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
                .groupBy("doc_id").agg(F.collect_list("segment").alias("segments")))
     segment_contents(docs.join(numbers, "doc_id"), length).write.parquet(f"{folder}/segments")
     found = spark.read.parquet(f"{folder}/segments")
-    contents = found.groupBy("name", "content").agg(F.min("doc_id").alias("first"), F.first("bytes").alias("bytes"))
-    first_documents(contents, length).write.parquet(f"{folder}/first")
+    name_blocks(found).write.parquet(f"{folder}/large")
+    large = F.broadcast(spark.read.parquet(f"{folder}/large"))
+
+    def distinct(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.groupBy("name", "content", *names).agg(F.min("doc_id").alias("first"), F.first("bytes").alias("bytes"))
+    first_documents(distinct(found.join(large, "name", "left_anti")), length).write.parquet(f"{folder}/first")
+    if not large.isEmpty():
+        dealt = found.join(large, "name").withColumn("block", F.expr("pmod(content, blocks)").cast("int"))
+        first_in_blocks(spark, distinct(dealt, "block"), length, folder).write.mode("append").parquet(f"{folder}/first")
     spans = (found.select("doc_id", "start", "content").join(spark.read.parquet(f"{folder}/first"), "content")
              .where("first < doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("start"),
