@@ -1,10 +1,10 @@
 """A quality classifier by importance resampling.
 
-Two generative models over hashed words, one of target texts and one of raw
-texts, give every passage the log ratio of its probabilities.  A document weighs
-as much as its worst passage, so a few bad words count in a long text as in a
-short one.  The sample is drawn without replacement by adding Gumbel noise to the
-log weights and taking the k largest.
+Two generative models over hashed words and word pairs, one of target texts and
+one of the whole corpus, give every passage the log ratio of its probabilities.
+A document weighs as much as its worst passage, so a few bad words count in a long
+text as in a short one.  The sample is drawn without replacement by adding Gumbel
+noise to the log weights and taking the k largest.
 """
 
 from __future__ import annotations
@@ -17,33 +17,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.text import (PUNCTUATION, SPACES, Chunk, WordHasher, chunks, find_words,
-                             lowering_table, ranges)
+                             lowering_table, mix, ranges)
 from strata.session import new_run_dir
 
-BUCKET_BITS = 20
+#: Words and word pairs have 2^20 buckets each.
+BUCKET_BITS = 21
 #: Buckets that travel to the driver together, as one array.
 PIECE_BITS = 12
 PASSAGE_WORDS = 8
-#: Labelled documents that the models are fitted on at most, chosen by a hash of their id.
+#: Labelled documents that the target model is fitted on at most, chosen by a hash of their id.
 MOST_LABELS = 200_000
+#: Standard deviations by which a count must differ from the expected one to speak.
+SIGNIFICANT = 3
 
 
-def hashed_words(chunk: Chunk, hasher: WordHasher) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(buckets, first word of each text) for words with and without their punctuation."""
-    found = []
+def hashed_ngrams(chunk: Chunk, hasher: WordHasher) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(buckets of words, of the pairs that they end, first word of each text) for words
+    with and without their punctuation; a text's first word forms a pair with its start."""
+    found, half = [], np.int64(1 << BUCKET_BITS - 1)
     for salt, separators in enumerate((SPACES, PUNCTUATION)):
         words = find_words(chunk, lowering_table(separators))
-        keys = (hasher(words) + np.uint64(12345 * salt)) >> np.uint64(64 - BUCKET_BITS)
-        found.append((keys.astype(np.int64), words.first))
+        keys = hasher(words) + np.uint64(12345 * salt)
+        before = np.concatenate([np.zeros(1, np.uint64), keys])[:len(keys)]
+        before[words.first[:-1][np.diff(words.first) > 0]] = 0
+        pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + keys)
+        keys, pairs = ((x >> np.uint64(65 - BUCKET_BITS)).astype(np.int64) for x in (keys, pairs))
+        found.append((keys, pairs + half, words.first))
     return found
 
 
-def worst_passages(ratios: np.ndarray, chunk: Chunk, hasher: WordHasher) -> np.ndarray:
-    """The lowest sum of log ratios over the passages of each text; 0 without words."""
-    worst = np.full(len(chunk.ids), np.inf)
-    for buckets, first in hashed_words(chunk, hasher):
-        sums = np.concatenate([[0.0], np.cumsum(ratios[buckets], dtype=np.float64)])
+def worst_passages(ratios: np.ndarray, chunk: Chunk, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest sum of log ratios over the passages of each text, 0 without words; its words."""
+    worst, n_words = np.full(len(chunk.ids), np.inf), np.zeros(len(chunk.ids), np.int64)
+    for words, pairs, first in hashed_ngrams(chunk, hasher):
+        sums = np.concatenate([[0.0], np.cumsum(ratios[words] + ratios[pairs], dtype=np.float64)])
         sizes = np.diff(first)
+        n_words = np.maximum(n_words, sizes)
         some = np.flatnonzero(sizes)
         if not len(some):
             continue
@@ -51,63 +60,67 @@ def worst_passages(ratios: np.ndarray, chunk: Chunk, hasher: WordHasher) -> np.n
         begin = ranges(first[some], count)
         passages = sums[np.minimum(begin + PASSAGE_WORDS, np.repeat(first[some + 1], count))] - sums[begin]
         worst[some] = np.minimum(worst[some], np.minimum.reduceat(passages, np.cumsum(count) - count))
-    return np.where(np.isinf(worst), 0.0, worst)
+    return np.where(np.isinf(worst), 0.0, worst), n_words
 
 
 def fit_ratio(docs: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> np.ndarray:
     """Log of the target model's over the raw model's probability, for each bucket.
 
-    Fitted on documents with a label (doc_id, is_target); all of them are the raw text.
-
-    A word counts once for each document, so repetition does not drown others.
-    The driver receives one 4-byte number for each of the 2^20 buckets.
+    The raw model counts all documents, the target model those that ``labels``
+    (doc_id, is_target) marks.  A word counts once for each document, so repetition
+    does not drown others.  Targets are compared with the count expected of as much
+    raw text, and differences that chance explains say nothing: a rare word is neutral,
+    a common one that targets lack speaks against a document.  The driver receives two
+    4-byte numbers a bucket.
     """
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = WordHasher(), np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
             target = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(target))), batch.column(1)], ["row", "text"])
-            for chunk in chunks([rows]):
-                for buckets, first in hashed_words(chunk, hasher):
-                    row = np.repeat(chunk.ids, np.diff(first))
-                    once = np.unique((row << BUCKET_BITS) | buckets)
-                    bucket, good = once & ((1 << BUCKET_BITS) - 1), target[once >> BUCKET_BITS]
-                    total[0] += np.bincount(bucket[good], minlength=total.shape[1])
-                    total[1] += np.bincount(bucket, minlength=total.shape[1])
+            for chunk in chunks([rows], 2 << 20):
+                for words, pairs, first in hashed_ngrams(chunk, hasher):
+                    row = np.repeat(chunk.ids, np.diff(first)) << BUCKET_BITS
+                    for buckets in (words, pairs):
+                        once = np.unique(row | buckets)
+                        bucket, good = once & ((1 << BUCKET_BITS) - 1), target[once >> BUCKET_BITS]
+                        total[0] += np.bincount(bucket[good], minlength=total.shape[1])
+                        total[1] += np.bincount(bucket, minlength=total.shape[1])
         used = np.flatnonzero(total[1])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])],
                                          ["bucket", "target", "raw"])
-    labelled = docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "is_target")), "doc_id")
+    targets = labels.where("is_target").select("doc_id", "is_target")
+    marked = docs.select("doc_id", "text").join(F.broadcast(targets), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
 
     def dense(piece: pa.Table) -> pa.Table:
-        target, raw = (piece[name].to_numpy() for name in ("target", "raw"))
         bucket = piece["bucket"].to_numpy()
-        logs = np.zeros(1 << PIECE_BITS, np.float32)
-        logs[bucket & (len(logs) - 1)] = np.log(target + smoothing) - np.log(raw + smoothing)
-        return pa.table({"piece": [int(bucket[0]) >> PIECE_BITS], "logs": [logs.tobytes()],
-                         "target": [int(target.sum())], "raw": [int(raw.sum())]})
-    pieces = (labelled.mapInArrow(counts, "bucket long, target long, raw long").groupBy("bucket")
+        both = np.zeros((2, 1 << PIECE_BITS), np.float32)
+        both[:, bucket & (both.shape[1] - 1)] = piece["target"].to_numpy(), piece["raw"].to_numpy()
+        return pa.table({"piece": [int(bucket[0]) >> PIECE_BITS], "counts": [both.tobytes()]})
+    pieces = (marked.mapInArrow(counts, "bucket long, target long, raw long").groupBy("bucket")
               .agg(F.sum("target").alias("target"), F.sum("raw").alias("raw"))
-              .groupBy(F.shiftright("bucket", PIECE_BITS)).applyInArrow(
-                  dense, "piece long, logs binary, target long, raw long").collect())
-    ratios = np.zeros((1 << BUCKET_BITS - PIECE_BITS, 1 << PIECE_BITS), np.float32)
+              .groupBy(F.shiftright("bucket", PIECE_BITS)).applyInArrow(dense, "piece long, counts binary").collect())
+    found = np.zeros((2, 1 << BUCKET_BITS - PIECE_BITS, 1 << PIECE_BITS), np.float32)
     for piece in pieces:
-        ratios[piece.piece] = np.frombuffer(piece.logs, np.float32)
-    n_target, n_raw = (sum(piece[name] for piece in pieces) + smoothing * ratios.size for name in ("target", "raw"))
-    return ratios.ravel() + np.float32(np.log(n_raw) - np.log(n_target))
+        found[:, piece.piece] = np.frombuffer(piece.counts, np.float32).reshape(2, -1)
+    target, raw = found.reshape(2, -1)
+    expected = raw * np.float32(target.sum(dtype=np.float64) / max(raw.sum(dtype=np.float64), 1.0))
+    ratios = np.log(target + np.float32(smoothing)) - np.log(expected + np.float32(smoothing))
+    return np.where(np.abs(target - expected) > SIGNIFICANT * np.sqrt(expected + 1), ratios, np.float32(0))
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """(doc_id, log_weight); a text without words weighs 0, as nothing speaks against it."""
+    """(doc_id, worst, n_words); a text without words weighs 0, as nothing speaks against it."""
     sent = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for chunk in chunks(batches, 2 << 20):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(chunk.ids.astype(np.int64)), pa.array(worst_passages(sent.value, chunk, hasher))],
-                ["doc_id", "log_weight"])
-    return docs.select("doc_id", "text").mapInArrow(weights, "doc_id long, log_weight double")
+            worst, n_words = worst_passages(sent.value, chunk, hasher)
+            yield pa.RecordBatch.from_arrays([pa.array(chunk.ids.astype(np.int64)), pa.array(worst), pa.array(n_words)],
+                                             ["doc_id", "worst", "n_words"])
+    return docs.select("doc_id", "text").mapInArrow(weights, "doc_id long, worst double, n_words long")
 
 
 def kth_largest(rows: DataFrame, column: str, k: int, most: int = 100_000) -> float:
@@ -148,7 +161,7 @@ def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame, keep_targe
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(2.0 ** 53)
     # The models know the texts they were fitted on too well to judge the level by them.
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) == 0
-    (weigh(docs, fit_ratio(docs, labels.where(~held_out)))
+    (weigh(docs, fit_ratio(docs, labels.where(~held_out))).select("doc_id", F.col("worst").alias("log_weight"))
      .withColumn("draw", F.col("log_weight") - noise * F.log(-F.log(uniform)))
      .write.parquet(f"{folder}/weights"))
     weights = spark.read.parquet(f"{folder}/weights")
