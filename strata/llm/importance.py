@@ -3,8 +3,9 @@
 Two generative models over hashed words and word pairs, one of target texts and
 one of the whole corpus, give every passage the log ratio of its probabilities.
 A document weighs as much as its worst passage, so a few bad words count in a long
-text as in a short one.  The sample is drawn without replacement by adding Gumbel
-noise to the log weights and taking the k largest.
+text as in a short one; what a minimum over more passages loses by chance is given
+back.  The sample is drawn without replacement by adding Gumbel noise to the log
+weights and taking the k largest.
 """
 
 from __future__ import annotations
@@ -123,6 +124,25 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(weights, "doc_id long, worst double, n_words long")
 
 
+def length_slope(worst: np.ndarray, n_words: np.ndarray) -> float:
+    """By how much the worst passage of good texts falls when log(1 + words) grows by one."""
+    x = np.log1p(n_words)
+    spread = ((x - x.mean()) ** 2).sum() if len(x) else 0.0
+    return min(float(((x - x.mean()) * worst).sum() / spread), 0.0) if spread else 0.0
+
+
+def dividing_level(good: np.ndarray, bad: np.ndarray) -> float:
+    """The level that puts the fewest ``good`` weights below and ``bad`` ones above it; the
+    middle of the widest gap if several do, and the lowest good weight if none is bad."""
+    values = np.unique(np.concatenate([good, bad]))
+    errors = (np.searchsorted(np.sort(good), values, "left")
+              + len(bad) - np.searchsorted(np.sort(bad), values, "left"))
+    below = np.concatenate([values[:1], values[:-1]])
+    best = np.flatnonzero(errors == errors.min())
+    at = best[np.argmax((values - below)[best])]
+    return float((values[at] + below[at]) / 2)
+
+
 def kth_largest(rows: DataFrame, column: str, k: int, most: int = 100_000) -> float:
     """The ``k``-th largest finite value, found by counting in ever narrower bins."""
     low, high = rows.agg(F.min(column), F.max(column)).first()
@@ -143,13 +163,13 @@ def kth_largest(rows: DataFrame, column: str, k: int, most: int = 100_000) -> fl
     return low
 
 
-def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame, keep_targets: float = 0.98,
+def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame,
              noise: float = 0.05, seed: int = 1) -> DataFrame:
     """Draw the documents (unique, non-null doc_id; text) that resemble the target.
 
-    ``labels`` has doc_id and is_target (null labels are ignored).  k is the
-    number of documents that weigh at least as much as the share ``keep_targets``
-    of the labelled targets in a held-out quarter; ``noise`` scales the Gumbel noise on the log
+    ``labels`` has doc_id and is_target (null labels are ignored).  k is the number
+    of documents above the level that best divides the targets from the others in a
+    held-out quarter of the labels; ``noise`` scales the Gumbel noise on the log
     weights.  Returns doc_id, log_weight and draw (the noisy weight) of the
     drawn documents; all of them if there are no labelled targets.
     """
@@ -159,15 +179,18 @@ def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame, keep_targe
     labels.write.parquet(f"{folder}/labels")
     labels = spark.read.parquet(f"{folder}/labels")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(2.0 ** 53)
-    # The models know the texts they were fitted on too well to judge the level by them.
+    # The target model knows the texts it was fitted on too well to judge the level by them.
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) == 0
-    (weigh(docs, fit_ratio(docs, labels.where(~held_out))).select("doc_id", F.col("worst").alias("log_weight"))
-     .withColumn("draw", F.col("log_weight") - noise * F.log(-F.log(uniform)))
-     .write.parquet(f"{folder}/weights"))
+    weigh(docs, fit_ratio(docs, labels.where(~held_out))).write.parquet(f"{folder}/weights")
     weights = spark.read.parquet(f"{folder}/weights")
-    level = (weights.join(labels.where(held_out & F.col("is_target")), "doc_id")
-             .agg(F.percentile("log_weight", 1 - keep_targets)).first()[0])
-    if level is None:
+    judged = weights.join(F.broadcast(labels.where(held_out)), "doc_id").select("worst", "n_words", "is_target").toPandas()
+    worst, n_words = judged.worst.to_numpy(np.float64), judged.n_words.to_numpy(np.float64)
+    good = judged.is_target.to_numpy(bool)
+    slope = length_slope(worst[good], n_words[good])
+    weights = weights.select("doc_id", (F.col("worst") - slope * F.log1p("n_words")).alias("log_weight"))
+    weights = weights.withColumn("draw", F.col("log_weight") - noise * F.log(-F.log(uniform)))
+    if not good.any():
         return weights
-    k = weights.where(F.col("log_weight") >= level).count()
+    even = worst - slope * np.log1p(n_words)
+    k = weights.where(F.col("log_weight") >= dividing_level(even[good], even[~good])).count()
     return weights.where(F.col("draw") >= kth_largest(weights, "draw", k))
