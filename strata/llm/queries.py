@@ -5,10 +5,12 @@ Each takes a session and the folder, reads whole tables and returns one DataFram
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (importance, katz, nearest, packing, positional_index, repeats, secrets,
+from strata.llm import (bpe, importance, katz, nearest, packing, positional_index, repeats, secrets,
                         simhash)
 
 
@@ -70,3 +72,17 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 50-byte strings that earlier documents have."""
     found = repeats.remove_repeats(spark, table(spark, folder, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer(name: str) -> str:
+    """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: digests of its byte-level BPE ids and of the text that they decode to."""
+    file = tokenizer("byte_bpe_50k.json")
+    found = bpe.decode(bpe.encode(table(spark, folder, "documents"), file), file)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
