@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (bpe, importance, katz, nearest, packing, positional_index, repeats, secrets,
+from strata.llm import (bpe, importance, katz, nearest, packing, pair_bitmaps, positional_index, repeats, secrets,
                         simhash)
 
 
@@ -86,3 +86,10 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how byte-level BPE tokens and sentencepiece tokens match, and how usual their pairs are."""
+    found, _ = pair_bitmaps.align_documents(spark, table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
+                                            tokenizer("piece_bpe_32k.model"))
+    return found
