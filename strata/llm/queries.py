@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (bpe, importance, katz, nearest, packing, pair_bitmaps, positional_index, repeats, secrets,
-                        simhash)
+from strata.llm import (bpe, importance, katz, nearest, packing, pair_bitmaps, phrases, positional_index, repeats,
+                        secrets, simhash)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     found, _ = pair_bitmaps.align_documents(spark, table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
                                             tokenizer("piece_bpe_32k.model"))
     return found
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most binding phrases of two or three words in each language."""
+    return phrases.mine_phrases(spark, table(spark, folder, "documents"))
