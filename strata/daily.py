@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from strata.operators.quality import checks_from_suites
 from strata.plans.pipeline import BatchJob, LayerReport
+from strata.plans.sales import sales_layers
 from strata.session import build_session
 from strata.sources.feeds import Feeds
 from strata.sources.tables import Warehouse
@@ -25,7 +26,7 @@ def run_batch(spark: SparkSession, folder: str, root: str, label: str | None = N
     """Run batch ``label`` (default: the time now) of the feeds against the warehouse at ``root``."""
     feeds = Feeds.in_folder(folder)
     warehouse = Warehouse(spark, root, database).create()
-    return BatchJob(warehouse, feeds, checks_from_suites(feeds.suites(spark))).run(label)
+    return BatchJob(warehouse, sales_layers(feeds), checks_from_suites(feeds.suites(spark))).run(label)
 
 
 def main() -> None:

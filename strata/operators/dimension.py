@@ -9,8 +9,6 @@ A closed version's ``datetime_updated`` is its closing time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,36 +198,6 @@ def check_source_versions(rows: DataFrame) -> None:
         raise ConflictingVersions(f"conflicting rows for customer versions: {sample}")
 
 
-@dataclass
-class Fold:
-    """The result of folding a load into a stored dimension.
-
-    ``touched`` holds the new state of every customer the load names, with two
-    boolean columns: ``changed`` marks new, closed and corrected versions, and
-    ``stale`` every row that the stored table lacks in this form (a version
-    sent again as it was only adds to ``sent``).  ``untouched`` is the rest of
-    the stored dimension.  Persist ``touched`` when it feeds several consumers.
-    """
-
-    untouched: DataFrame
-    touched: DataFrame
-
-    @property
-    def dimension(self) -> DataFrame:
-        """The whole dimension after the fold."""
-        return self.untouched.unionByName(self.touched.drop("changed", "stale"))
-
-    @property
-    def changed(self) -> DataFrame:
-        """New versions and versions closed or corrected by the load."""
-        return self.touched.where(F.col("changed")).drop("changed", "stale")
-
-    @property
-    def to_store(self) -> DataFrame:
-        """The rows to merge into the stored table."""
-        return self.touched.where(F.col("stale")).drop("changed", "stale")
-
-
 def _sendings(incoming: DataFrame) -> DataFrame:
     """(id, datetime_updated, sent): what each batch sent for the version, by batch label."""
     entry = F.struct(F.col("batch_label").alias("label"), *CUSTOMER_ATTRIBUTES)
@@ -244,66 +212,52 @@ def _with_attributes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[newest[a].alias(a) for a in CUSTOMER_ATTRIBUTES])
 
 
-def fold(stored: DataFrame, incoming: DataFrame) -> Fold:
-    """Fold incoming customer rows (one or more batches) into a stored dimension.
+def fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The dimension rows that change when ``incoming`` (one or more batches) is folded in.
 
-    ``stored`` has the dimension columns and ``sent``, the attributes that each
-    batch sent for the version.  Rows with a NULL id or update time are
-    rejected.  The greatest batch label decides a version's attributes, in
-    whatever order batches are folded, so folding an old batch again neither
-    undoes a later correction nor changes anything else.  Only the touched
-    customers' history is read back and re-chained.
+    ``stored`` has the dimension columns and ``sent_in``, the newest batch that sent
+    the version; it may be limited to parts that hold all versions of the incoming
+    customers.  Rows with a NULL id or update time are rejected.  The greatest batch
+    label decides a version's attributes, in whatever order batches are folded, so an
+    old batch that runs again undoes no later correction.
+
+    ``changed`` marks new, closed and corrected versions; a version that was only
+    sent again as it was gets a new ``sent_in`` and no mark.
     """
-    src = _sendings(incoming)
-    touched_ids = src.select("id").distinct()
-    history = stored.join(touched_ids, "id", "left_semi")
+    new = versions(incoming).select("id", "datetime_updated", *CUSTOMER_ATTRIBUTES,
+                                    F.col("attrs_label").alias("sent_in"), F.lit(True).alias("_new"))
+    history = stored.join(new.select("id").distinct(), "id", "left_semi")
     # Stored versions are named by valid_from: closing one rewrites its datetime_updated.
-    both = (history.select("id", F.col("valid_from").alias("datetime_updated"), F.col("sent").alias("_old"))
-            .unionByName(src.withColumnRenamed("sent", "_new"), allowMissingColumns=True)
-            .groupBy("id", "datetime_updated")
-            .agg(F.first("_old", ignorenulls=True).alias("_old"), F.first("_new", ignorenulls=True).alias("_new")))
-    resent = F.coalesce(F.transform("_new", lambda n: n["label"]), F.array().cast("array<string>"))
-    kept = F.filter("_old", lambda o: ~F.array_contains(resent, o["label"]))
-    merged = both.select("id", "datetime_updated", F.sort_array(F.flatten(
-        F.array_compact(F.array(F.col("_new"), kept)))).alias("sent"))
-    chained = chain_versions(_with_attributes(merged), keep=["sent"])
-    compared = [c for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"]
-    old = history.select("customer_surrogate_id", F.struct(*compared).alias("_row"), F.col("sent").alias("_sent"))
-    changed = ~F.struct(*compared).eqNullSafe(F.col("_row"))
-    touched = chained.join(old, "customer_surrogate_id", "left").select(
-        *DIMENSION_COLUMNS, "sent", changed.alias("changed"),
-        (changed | ~F.col("sent").eqNullSafe(F.col("_sent"))).alias("stale"))
-    untouched = stored.join(touched_ids, "id", "left_anti").select(*DIMENSION_COLUMNS, "sent")
-    return Fold(untouched=untouched, touched=touched)
-
-
-def dimension_from_scratch(incoming: DataFrame) -> DataFrame:
-    """Fold every batch of ``incoming`` into an empty dimension, with ``sent`` and ``partition``.
+    known = history.select("id", F.col("valid_from").alias("datetime_updated"), *CUSTOMER_ATTRIBUTES,
+                           "sent_in", F.lit(False).alias("_new"))
+    newest = (known.unionByName(new).groupBy("id", "datetime_updated")
+              .agg(F.max(F.struct("sent_in", "_new", *CUSTOMER_ATTRIBUTES)).alias("_top")))
+    chained = chain_versions(newest.select("id", "datetime_updated", "_top.*").drop("_new"), keep=["sent_in"])
+    compared = F.struct(*[c for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"])
+    old = history.select("customer_surrogate_id", compared.alias("_row"), F.col("sent_in").alias("_sent_in"))
+    changed = ~compared.eqNullSafe(F.col("_row"))
+    return (chained.join(old, "customer_surrogate_id", "left")
+            .where(changed | ~F.col("sent_in").eqNullSafe(F.col("_sent_in")))
+            .select(*DIMENSION_COLUMNS, "sent_in", changed.alias("changed")))
+
+
+def rebuilt_dimension(incoming: DataFrame) -> DataFrame:
+    """Fold every batch of ``incoming`` into an empty dimension; adds ``sent_in`` and ``partition``.
 
     ``partition`` is the newest batch that shaped the row: the one that sent
     its attributes or the one that first sent the version closing it.
     """
-    vers = _with_attributes(_sendings(incoming))
-    closing = vers.select("id", F.col("datetime_updated").alias("valid_to"),
-                          F.col("sent")[0]["label"].alias("_closed_in"))
+    vers = versions(incoming)
+    closing = vers.select("id", F.col("datetime_updated").alias("valid_to"), F.col("first_label").alias("_closed_in"))
     # greatest() skips NULL, which stands for a version that is still open.
-    return (chain_versions(vers, keep=["sent"]).join(closing, ["id", "valid_to"], "left")
-            .select(*DIMENSION_COLUMNS, "sent",
-                    F.greatest(F.element_at("sent", -1)["label"], "_closed_in").alias("partition")))
-
+    return (chain_versions(vers.withColumnRenamed("attrs_label", "sent_in"), keep=["sent_in"])
+            .join(closing, ["id", "valid_to"], "left")
+            .select(*DIMENSION_COLUMNS, "sent_in", F.greatest("sent_in", "_closed_in").alias("partition")))
 
-def current_as_of_batch(dimension: DataFrame, customers: DataFrame, label: str) -> DataFrame:
-    """The versions of ``customers`` (id) that were current after batch ``label``.
 
-    Versions and attributes that only later batches sent are left out, so a
-    batch that runs again finds what it found the first time.
-    """
-    known = F.filter("sent", lambda s: s["label"] <= label)
-    rows = (dimension.join(customers.select("id").distinct(), "id", "left_semi")
-            .select("id", "customer_surrogate_id", "valid_from", known.alias("sent"))
-            .where(F.size("sent") > 0))
-    top = rows.groupBy("id").agg(F.max(F.struct("valid_from", "customer_surrogate_id", "sent")).alias("_top"))
-    return _with_attributes(top.select("id", "_top.customer_surrogate_id", "_top.valid_from", "_top.sent")).drop("sent")
+def version_history(incoming: DataFrame) -> DataFrame:
+    """The dimension after every batch of ``incoming``, with ``sent``: what each batch sent for a version."""
+    return chain_versions(_with_attributes(_sendings(incoming)), keep=["sent"]).select(*DIMENSION_COLUMNS, "sent")
 
 
 def current_rows(dimension: DataFrame) -> DataFrame:
@@ -315,6 +269,6 @@ __all__ = [
     "DIMENSION_COLUMNS", "CHANGE_COLUMNS", "chain_versions", "scd2_dimension",
     "current_customers", "surrogate_keys", "changes_unmatched", "changes_superseding",
     "changes_expired", "change_set", "stale_rows", "versions_at_cutoffs",
-    "customer_as_of", "dimension_integrity", "fold", "dimension_from_scratch",
-    "current_as_of_batch", "current_rows", "check_source_versions", "ConflictingVersions", "Fold",
+    "customer_as_of", "dimension_integrity", "fold", "rebuilt_dimension",
+    "version_history", "current_rows", "check_source_versions", "ConflictingVersions",
 ]

@@ -60,7 +60,7 @@ def fact_enrich(orders: DataFrame, customer_feed: DataFrame) -> DataFrame:
         "customer_id", "batch_label", "customer_surrogate_id",
         F.when(F.col("asof_t") == F.col("_final_t"), F.col("_final_state")).alias("state_id"))
     return orders.join(keyed, ["customer_id", "batch_label"], "left").select(
-        "batch_label", "customer_surrogate_id", utc_date("delivered_on").alias("deliver_date"), "state_id")
+        "batch_label", "order_id", "customer_surrogate_id", utc_date("delivered_on").alias("deliver_date"), "state_id")
 
 
 def sales_mart(orders: DataFrame, customer_feed: DataFrame) -> DataFrame:

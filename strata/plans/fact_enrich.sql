@@ -22,7 +22,7 @@ WITH usable AS (
   SELECT f.id, f.t, u.state_id, row_number() OVER (PARTITION BY f.id ORDER BY u.batch_label DESC) AS rn
   FROM final_time f JOIN usable u ON u.id = f.id AND u.datetime_updated = f.t
 )
-SELECT o.batch_label, a.customer_surrogate_id,
+SELECT o.batch_label, o.order_id, a.customer_surrogate_id,
        CAST(o.delivered_on AT TIME ZONE 'UTC' AS DATE) AS deliver_date,
        CASE WHEN a.t = f.t THEN f.state_id END AS state_id
 FROM order_feed o

@@ -1,29 +1,23 @@
-"""The warehouse's batch job: bronze, silver and gold for one batch label.
-
-For a batch B:
-
-* **bronze** - B's customer and order feed rows, cast to the bronze schema,
-  are checked, the results recorded, and both published by replacing
-  partition B;
-* **silver** - B's customers are folded into the SCD2 dimension and B's
-  orders keyed to the versions that are current as of B; both are
-  checked *before* either is published (changed dimension rows upserted
-  by surrogate key, facts replacing partition B);
-* **gold** - B's facts are counted per delivery date and customer state as
-  of B, checked, and published as mart partition B.
-
-Check results are stored before a gate decides.  A failed gate raises
-:class:`~strata.operators.quality.InvalidData` naming every failed check;
-the layer and the batch's later layers publish nothing.  Reruns are
-idempotent.  :func:`replay` runs every scheduled batch in label order,
-continues after a failed batch, and on restart skips batches the run
-ledger marks as finished.
+"""The batch job: builds, checks and publishes layers of tables for one batch label.
+
+A job consists of :class:`Layer` objects, which its user supplies.  For each in turn
+the job
+
+* makes sure that the datasets the layer needs exist,
+* builds the layer's datasets, one for each of its tables,
+* runs the checks configured for them and stores the results,
+* and, if all passed, publishes all tables of the layer at once.
+
+A failed check raises :class:`~strata.operators.quality.InvalidData` naming every
+failed one; the layer and the batch's later layers publish nothing.  Batches may run
+again.  :func:`replay` runs a schedule in label order, continues after a failed
+batch, and on restart skips batches that the run ledger marks as finished.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -31,18 +25,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.dimension import Fold, check_source_versions, current_as_of_batch, fold
-from strata.operators.facts import key_facts, mart_from_facts
 from strata.operators.quality import Check, InvalidData, failed_checks, run_checks
 from strata.sources import publish
-from strata.sources.feeds import CUSTOMER_COLUMNS, ORDER_COLUMNS, Feeds
-from strata.sources.tables import (CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, RUN_LEDGER,
-                                   SALES_MART, VALIDATION_RESULTS, Warehouse)
+from strata.sources.tables import RUN_LEDGER, UPSERT, VALIDATION_RESULTS, Change, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver", "gold")
-LAYER_INPUTS = {"bronze": (), "silver": ("customer", "orders"), "gold": ("dim_customer", "fct_orders")}
 StepHook = Callable[[str, str], None]
 
 
@@ -50,6 +38,61 @@ class Interrupted(RuntimeError):
     """Raised by a step hook to stop a run at a chosen point."""
 
 
+@dataclass
+class Batch:
+    """What a layer may use while it builds: the label, the session and the stored tables."""
+
+    label: str
+    wh: Warehouse
+    _kept: list[DataFrame] = field(default_factory=list)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.wh.spark
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Persist rows that several steps read, until the batch ends."""
+        self._kept.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+        return self._kept[-1]
+
+    def stored(self, spec: TableSpec) -> DataFrame:
+        return self.wh.table(spec)
+
+    def published(self, spec: TableSpec) -> DataFrame:
+        """What later layers get: the whole table if it is merged by key, else the batch's rows."""
+        rows = self.wh.table(spec)
+        return rows if spec.mode == UPSERT else rows.where(F.col("partition") == self.label).drop("partition", "etl_inserted")
+
+    def stored_near(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The stored buckets that ``rows`` (with the table's bucket column) would be merged into."""
+        found = rows.select(spec.bucket().alias("bucket")).distinct().collect()
+        return self.wh.in_buckets(spec, [r.bucket for r in found])
+
+    def batches(self, spec: TableSpec) -> list[str]:
+        """Labels of the batches published into the table, empty ones included."""
+        return sorted(self.wh.slots().get(spec.name, {}))
+
+    def release(self) -> None:
+        while self._kept:
+            self._kept.pop().unpersist()
+
+
+@dataclass(frozen=True)
+class Layer:
+    """One step of a batch job.
+
+    ``build(batch, datasets)`` gets the datasets of earlier layers by table name and
+    returns one DataFrame for each table: the batch's rows, or for a table merged by
+    key the rows to merge.  The latter may have a boolean column ``changed``; rows
+    without that mark are merged but not reported as published.
+    """
+
+    name: str
+    tables: tuple[TableSpec, ...]
+    build: Callable[[Batch, dict[str, DataFrame]], dict[str, DataFrame]]
+    inputs: tuple[str, ...] = ()
+
+
 @dataclass
 class LayerReport:
     batch_label: str
@@ -65,153 +108,90 @@ def resolve_label(label: str | None) -> str:
     return label or datetime.now(timezone.utc).strftime("%Y-%m-%d-%H-%M-%S")
 
 
-def require_inputs(datasets: dict[str, DataFrame], required: Iterable[str]) -> None:
+def require_datasets(layer: str, datasets: dict[str, DataFrame], required: Iterable[str]) -> None:
     missing = [name for name in required if name not in datasets]
     if missing:
-        raise ValueError(f"input datasets {sorted(datasets)} lack {missing}")
+        raise ValueError(f"layer {layer}: datasets {sorted(datasets)} lack {missing}")
 
 
 class BatchJob:
-    """Runs the three layers of one batch against one warehouse."""
+    """Runs layers for one batch after another against one warehouse."""
 
-    def __init__(self, wh: Warehouse, feeds: Feeds, checks: list[Check],
+    def __init__(self, wh: Warehouse, layers: Sequence[Layer], checks: list[Check],
                  step_hook: StepHook | None = None, load_time: datetime | None = None):
-        self.wh = wh
-        self.spark: SparkSession = wh.spark
-        self.feeds = feeds
-        self.checks = checks
-        self.step_hook = step_hook
+        self.wh, self.layers, self.checks = wh, layers, checks
+        self.step_hook = step_hook or (lambda label, step: None)
         self.load_time = load_time
-        self._persisted: list[DataFrame] = []
 
-    # -- helpers ------------------------------------------------------------
-    def _step(self, label: str, step: str) -> None:
-        if self.step_hook:
-            self.step_hook(label, step)
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def _release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
-    def _gate(self, label: str, layer: str, datasets: dict[str, DataFrame]) -> dict[str, int]:
-        """Run the layer's checks, store the results, raise if any failed.
-
-        Returns the row count of each checked dataset (from the results).
-        """
-        checks = [c for c in self.checks if c.layer == layer]
+    def _check(self, batch: Batch, layer: Layer, datasets: dict[str, DataFrame], results: list) -> dict[str, int]:
+        """Run the layer's checks and store the results; returns the row counts of checked datasets."""
+        checks = [c for c in self.checks if c.layer == layer.name and c.dataset in datasets]
         if not checks:
             return {}
-        frame = run_checks(datasets, checks)
-        rows = frame.collect()
-        results = self.spark.createDataFrame(rows, frame.schema)
-        stored = publish.stamp(results, label, self.load_time).withColumn("layer", F.lit(layer))
-        publish.replace_partition(self.wh, VALIDATION_RESULTS, stored,
-                                  {"partition": label, "layer": layer}, rows=len(rows))
-        failed = failed_checks(rows)
-        if failed:
-            raise InvalidData(layer, failed)
+        rows = run_checks(datasets, checks).collect()
+        results += [(layer.name, *row) for row in rows]
+        stored = batch.spark.createDataFrame(results, VALIDATION_RESULTS.columns)
+        publish.replace_partition(self.wh, VALIDATION_RESULTS, publish.stamp(stored, batch.label, self.load_time),
+                                  batch.label, len(results))
+        if failed := failed_checks(rows):
+            raise InvalidData(layer.name, failed)
         return {r.dataset: r.row_count for r in rows}
 
-    def _count(self, counts: dict[str, int], name: str, df: DataFrame) -> int:
-        return counts[name] if name in counts else df.count()
-
-    # -- layers -------------------------------------------------------------
-    def bronze(self, label: str) -> tuple[dict[str, DataFrame], int]:
-        customers = self._keep(self.feeds.customers(self.spark)
-                               .where(F.col("batch_label") == label).select(*CUSTOMER_COLUMNS))
-        orders = self._keep(self.feeds.orders(self.spark)
-                            .where(F.col("batch_label") == label).select(*ORDER_COLUMNS))
-        datasets = {"customer": customers, "orders": orders}
-        counts = self._gate(label, "bronze", datasets)
-        n_customers = self._count(counts, "customer", customers)
-        n_orders = self._count(counts, "orders", orders)
-        publish.replace_partition(self.wh, CUSTOMER, publish.stamp(customers, label, self.load_time),
-                                  {"partition": label}, rows=n_customers)
-        self._step(label, "bronze:customer_published")
-        publish.replace_partition(self.wh, ORDERS, publish.stamp(orders, label, self.load_time),
-                                  {"partition": label}, rows=n_orders)
-        rows = n_customers + n_orders
-        log.info("published bronze %s: %s rows", label, rows)
-        return datasets, rows
-
-    def silver(self, label: str, bronze: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], int]:
-        require_inputs(bronze, LAYER_INPUTS["silver"])
-        incoming = bronze["customer"].withColumn("batch_label", F.lit(label))
-        check_source_versions(incoming.where(F.col("id").isNotNull() & F.col("datetime_updated").isNotNull()))
-        folded = fold(self.wh.table(DIM_CUSTOMER), incoming)
-        result = Fold(untouched=folded.untouched, touched=self._keep(folded.touched))
-        dimension = result.dimension
-        customers = bronze["orders"].select(F.col("customer_id").alias("id"))
-        facts = self._keep(key_facts(bronze["orders"], current_as_of_batch(dimension, customers, label)))
-        datasets = {"dim_customer": dimension, "fct_orders": facts}
-        counts = self._gate(label, "silver", datasets)
-        changed_rows, stale_rows = result.touched.select(F.count_if("changed"), F.count_if("stale")).first()
-        if stale_rows:
-            publish.upsert(
-                self.wh, DIM_CUSTOMER, publish.stamp(result.to_store, label, self.load_time),
-                step_hook=lambda step: self._step(label, f"silver:dimension_{step}"))
-        self._step(label, "silver:dimension_published")
-        n_facts = self._count(counts, "fct_orders", facts)
-        publish.replace_partition(self.wh, FCT_ORDERS, publish.stamp(facts, label, self.load_time),
-                                  {"partition": label}, rows=n_facts)
-        rows = changed_rows + n_facts
-        log.info("published silver %s: %s rows", label, rows)
-        return {"dim_customer": self.wh.table(DIM_CUSTOMER), "fct_orders": facts}, rows
-
-    def gold(self, label: str, silver: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], int]:
-        require_inputs(silver, LAYER_INPUTS["gold"])
-        customers = silver["fct_orders"].select(F.col("customer_id").alias("id"))
-        mart = self._keep(mart_from_facts(
-            silver["fct_orders"], current_as_of_batch(silver["dim_customer"], customers, label)))
-        datasets = {"sales_mart": mart}
-        counts = self._gate(label, "gold", datasets)
-        rows = self._count(counts, "sales_mart", mart)
-        publish.replace_partition(self.wh, SALES_MART, publish.stamp(mart, label, self.load_time),
-                                  {"partition": label}, rows=rows)
-        log.info("published gold %s: %s rows", label, rows)
-        return datasets, rows
-
-    # -- one batch ------------------------------------------------------------
-    def run(self, label: str | None = None, layers: tuple[str, ...] = LAYERS) -> list[LayerReport]:
+    def _run_layer(self, batch: Batch, layer: Layer, datasets: dict[str, DataFrame], results: list) -> int:
+        require_datasets(layer.name, datasets, layer.inputs)
+        built = layer.build(batch, {name: datasets[name] for name in layer.inputs})
+        require_datasets(layer.name, built, [spec.name for spec in layer.tables])
+        rows = {spec.name: batch.keep(built[spec.name]) for spec in layer.tables}
+        stamped = {name: publish.stamp(r, batch.label, self.load_time) for name, r in rows.items()}
+        after = {spec.name: publish.merged(self.wh, spec, stamped[spec.name]) if spec.mode == UPSERT else rows[spec.name]
+                 for spec in layer.tables}
+        counts = self._check(batch, layer, after, results)
+        changes, published = [], 0
+        # Writing a table ends what Spark has persisted of plans that read it, so merged
+        # tables, which builds read, come last.
+        for spec in sorted(layer.tables, key=lambda spec: spec.mode == UPSERT):
+            own = rows[spec.name]
+            if spec.mode == UPSERT:
+                published += own.where("changed").count() if "changed" in own.columns else own.count()
+                changes.append(publish.write_merge(self.wh, spec, stamped[spec.name]))
+            else:
+                count = counts[spec.name] if spec.name in counts else own.count()
+                published += count
+                changes.append(publish.write_batch(self.wh, spec, stamped[spec.name], batch.label, count))
+            self.step_hook(batch.label, f"{layer.name}:{spec.name}_written")
+        self.wh.switch(changes)
+        self.step_hook(batch.label, f"{layer.name}:published")
+        datasets |= {spec.name: batch.published(spec) for spec in layer.tables}
+        log.info("published %s %s: %s rows", layer.name, batch.label, published)
+        return published
+
+    def run(self, label: str | None = None) -> list[LayerReport]:
         """Run the layers for one label; returns one report per layer.
 
-        A failed gate raises :class:`InvalidData`, which carries the reports.
+        A failed check raises :class:`InvalidData`, which carries the reports.
         """
-        label = resolve_label(label)
+        batch = Batch(resolve_label(label), self.wh)
         reports: list[LayerReport] = []
         datasets: dict[str, DataFrame] = {}
+        results: list[tuple] = []
         failure: InvalidData | None = None
         # Results of an earlier run must not stay for layers that this one may not reach.
-        publish.replace_partition(self.wh, VALIDATION_RESULTS, self.wh.table(VALIDATION_RESULTS),
-                                  {"partition": label}, rows=0)
+        self.wh.switch([Change(VALIDATION_RESULTS, {batch.label: ""})])
         try:
-            for layer in LAYERS:
-                if layer not in layers:
-                    continue
+            for layer in self.layers:
                 if failure:
-                    reports.append(LayerReport(label, layer, False, None, 0))
+                    reports.append(LayerReport(batch.label, layer.name, False, None, 0))
                     continue
                 try:
-                    if layer == "bronze":
-                        datasets, rows = self.bronze(label)
-                    elif layer == "silver":
-                        datasets, rows = self.silver(label, datasets)
-                    else:
-                        datasets, rows = self.gold(label, datasets)
-                    reports.append(LayerReport(label, layer, True, True, rows))
+                    rows = self._run_layer(batch, layer, datasets, results)
+                    reports.append(LayerReport(batch.label, layer.name, True, True, rows))
                 except InvalidData as err:
-                    log.warning("batch %s: %s", label, err)
-                    reports.append(LayerReport(label, layer, True, False, 0, err.failed))
+                    log.warning("batch %s: %s", batch.label, err)
+                    reports.append(LayerReport(batch.label, layer.name, True, False, 0, err.failed))
                     failure = err
         finally:
-            self._release()
-        self._step(label, "finished")
+            batch.release()
+        self.step_hook(batch.label, "finished")
         if failure:
             failure.reports = reports
             raise failure
@@ -220,32 +200,29 @@ class BatchJob:
 
 def record_finished(wh: Warehouse, label: str, outcome: str) -> None:
     row = wh.spark.createDataFrame([(label, outcome)], "batch_label STRING, outcome STRING")
-    publish.replace_partition(wh, RUN_LEDGER, publish.stamp(row, label), {"partition": label})
+    publish.replace_partition(wh, RUN_LEDGER, publish.stamp(row, label), label, 1)
 
 
-def finished_batches(wh: Warehouse) -> set[str]:
-    return {r.batch_label for r in wh.table(RUN_LEDGER).select("batch_label").collect()}
+def finished_batches(wh: Warehouse) -> dict[str, str]:
+    """Labels of finished batches, with their outcome: ``passed`` or ``stopped`` by a failed check."""
+    return {r.batch_label: r.outcome for r in wh.table(RUN_LEDGER).select("batch_label", "outcome").collect()}
 
 
-def replay(wh: Warehouse, feeds: Feeds, checks: list[Check], labels: list[str],
-           layers: tuple[str, ...] = LAYERS, resume: bool = False,
-           step_hook: StepHook | None = None) -> list[LayerReport]:
+def replay(job: BatchJob, labels: list[str], resume: bool = False) -> list[LayerReport]:
     """Run each label in order from the warehouse's current state.
 
     With ``resume`` the batches the run ledger marks as finished are
     skipped, so a stopped replay restarts at the interrupted batch.
     """
-    done = finished_batches(wh) if resume else set()
-    job = BatchJob(wh, feeds, checks, step_hook)
+    done = finished_batches(job.wh) if resume else {}
     reports: list[LayerReport] = []
     for label in labels:
         if label in done:
             continue
         try:
-            batch = job.run(label, layers)
+            batch = job.run(label)
         except InvalidData as failure:
             batch = failure.reports
         reports.extend(batch)
-        outcome = "passed" if all(r.passed for r in batch) else "stopped"
-        record_finished(wh, label, outcome)
+        record_finished(job.wh, label, "passed" if all(r.passed for r in batch) else "stopped")
     return reports

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import facts
-from strata.operators.dimension import DIMENSION_COLUMNS, dimension_from_scratch, scd2_dimension
+from strata.operators.dimension import DIMENSION_COLUMNS, scd2_dimension, version_history
 from strata.operators.quality import Check, checks_from_suites, evaluate
 from strata.session import pin_utc
 from strata.sources.feeds import CUSTOMER_ATTRIBUTES, Feeds, batch_labels
@@ -41,7 +41,7 @@ def _check_dimension(check: Check, customers: DataFrame, calendar: DataFrame) ->
     Summing these changes up to a label gives the dimension's counts at that
     label, without building it for each.
     """
-    history = dimension_from_scratch(customers)
+    history = version_history(customers)
     entry, following = F.col("sent")[F.col("_n")], F.get("sent", F.col("_n") + 1)
     rows = history.select("*", F.explode(F.sequence(F.lit(0), F.size("sent") - 1)).alias("_n"))
     value = entry[check.column_name] if check.column_name in CUSTOMER_ATTRIBUTES else F.col(check.column_name)

@@ -11,30 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.dimension import DIMENSION_COLUMNS, dimension_from_scratch
-from strata.operators.facts import fact_orders
+from strata.operators.dimension import DIMENSION_COLUMNS
 from strata.operators.quality import checks_from_suites
-from strata.plans.pipeline import LAYERS, Interrupted, replay
+from strata.plans import item_sales, upkeep
+from strata.plans.pipeline import BatchJob, Interrupted, replay
+from strata.plans.sales import sales_layers
 from strata.session import new_database_name, new_run_dir, pin_utc
 from strata.sources import publish
 from strata.sources.feeds import CUSTOMER_COLUMNS, ORDER_COLUMNS, Feeds, batch_labels
-from strata.sources.tables import (CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART,
-                                   UPSERT, VALIDATION_RESULTS, TableSpec, Warehouse)
+from strata.sources.tables import (ALL_TABLES, CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, ORDERS, RUN_LEDGER,
+                                   SALES_MART, SERVING, UPSERT, VALIDATION_RESULTS, TableSpec, Warehouse)
 
 
 class _Run:
     """Feeds, checks, schedule and a fresh warehouse for one job."""
 
-    def __init__(self, spark: SparkSession, folder: str, purpose: str):
+    def __init__(self, spark: SparkSession, folder: str, purpose: str, layers=sales_layers, tables=None):
         pin_utc(spark)
         self.spark = spark
         self.feeds = Feeds.in_folder(folder)
         self.checks = checks_from_suites(self.feeds.suites(spark))
         self.labels = batch_labels(self.feeds.calendar(spark))
-        self.wh = Warehouse(spark, new_run_dir(spark, purpose), new_database_name("strata")).create()
+        self.layers = layers(self.feeds)
+        self.wh = Warehouse(spark, new_run_dir(spark, purpose), new_database_name("strata"))
+        self.wh.create(*[tables] if tables else [])
 
-    def replay(self, layers=LAYERS, **kw):
-        return replay(self.wh, self.feeds, self.checks, self.labels, layers=layers, **kw)
+    def replay(self, labels: list[str] | None = None, step_hook=None, resume: bool = False):
+        job = BatchJob(self.wh, self.layers, self.checks, step_hook)
+        return replay(job, self.labels if labels is None else labels, resume)
 
 
 _REPLAYS: dict[tuple, tuple[_Run, list]] = {}
@@ -62,6 +66,14 @@ def replayed(spark: SparkSession, folder: str) -> tuple[_Run, list]:
     return run, reports
 
 
+def replayed_copy(spark: SparkSession, folder: str, purpose: str) -> _Run:
+    """The same warehouse for a job that changes it, copied to a folder of its own."""
+    source = replayed(spark, folder)[0]
+    run = _Run(spark, folder, purpose)
+    publish.copy_tables(source.wh, run.wh, ALL_TABLES)
+    return run
+
+
 def _dimension(wh: Warehouse) -> DataFrame:
     return wh.table(DIM_CUSTOMER).select(*DIMENSION_COLUMNS)
 
@@ -126,8 +138,8 @@ def serving_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun the newest batch after a full replay; the (unchanged) mart table."""
-    run, _ = replayed(spark, folder)
-    replay(run.wh, run.feeds, run.checks, run.labels[-1:])
+    run = replayed_copy(spark, folder, "backfill")
+    run.replay(run.labels[-1:])
     return _mart(run.wh)
 
 
@@ -138,14 +150,14 @@ def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
     For the dimension these are new, closed and corrected versions, for the
     other tables the rows of the batch.
     """
-    run = _Run(spark, folder, "daily")
+    run = replayed_copy(spark, folder, "daily")
     newest = run.labels[-1] if run.labels else None
-    replay(run.wh, run.feeds, run.checks, run.labels[:-1])
+    upkeep.roll_back(run.wh, max(run.labels[:-1], default=""))
     tables = (CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART)
     before = {spec.name: run.wh.table(spec).count() for spec in tables}
-    # An upsert writes a new copy of the table, so this still reads the old one.
+    # A merge writes the free slots, so this still reads the old rows.
     old_versions = _dimension(run.wh)
-    replay(run.wh, run.feeds, run.checks, run.labels[-1:])
+    run.replay(run.labels[-1:])
     rows = []
     for spec in tables:
         after = run.wh.table(spec)
@@ -159,13 +171,12 @@ def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
 def resume_replay(spark: SparkSession, folder: str, stop_at: tuple[str, str] | None = None) -> DataFrame:
     """Stop a replay partway, restart it from storage alone, and finish it.
 
-    By default the stop comes in the middle batch of the schedule, after
-    its new dimension copy is written but before the table is switched to
-    it.  The restart forgets the catalog, reattaches the tables (the newest
-    complete dimension copy included) and skips finished batches.
+    By default the stop comes in the middle batch of the schedule, when its new
+    dimension rows are written but not yet current.  The restart forgets the
+    catalog, reattaches the stored tables and skips finished batches.
     """
     run = _Run(spark, folder, "resume")
-    point = stop_at or (run.labels[len(run.labels) // 2], "silver:dimension_copy_written")
+    point = stop_at or (run.labels[len(run.labels) // 2], "silver:dim_customer_written")
 
     def stop(label: str, step: str) -> None:
         if (label, step) == point:
@@ -175,62 +186,80 @@ def resume_replay(spark: SparkSession, folder: str, stop_at: tuple[str, str] | N
         run.replay(step_hook=stop)
     except Interrupted:
         pass
-    run.wh.forget_catalog()
-    restarted = Warehouse(spark, run.wh.root, new_database_name("strata")).create()
-    replay(restarted, run.feeds, run.checks, run.labels, resume=True)
-    return _dimension(restarted)
-
-
-def refold_silver(wh: Warehouse) -> None:
-    """Rebuild the dimension and all facts from the stored bronze batches.
-
-    The dimension is refolded from all bronze customers in one pass and
-    rewritten whole.  Every batch's facts are keyed as of their batch; facts
-    of batches that bronze does not hold are removed.
-    """
-    wh.drop_layer("silver")
-    wh.create()
-    customers = wh.table(CUSTOMER).select(*CUSTOMER_COLUMNS, F.col("partition").alias("batch_label"))
-    orders = wh.table(ORDERS).select(*ORDER_COLUMNS, F.col("partition").alias("batch_label"))
-    now = F.current_timestamp()
-    publish.rewrite_table(wh, DIM_CUSTOMER, dimension_from_scratch(customers).withColumn("etl_inserted", now))
-    facts = fact_orders(orders, customers).withColumns({"etl_inserted": now, "partition": F.col("batch_label")})
-    publish.replace_partitions_of(wh, FCT_ORDERS, facts, clear=True)
+    run.wh.drop()
+    run.wh = Warehouse(spark, run.wh.root, new_database_name("strata")).create()
+    run.replay(resume=True)
+    return _dimension(run.wh)
 
 
 def rebuild_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Land every batch in bronze without gates, then rebuild silver from it; the facts."""
     run = _Run(spark, folder, "rebuild")
-    for spec, feed in ((CUSTOMER, run.feeds.customers(spark)), (ORDERS, run.feeds.orders(spark))):
-        publish.replace_partitions_of(run.wh, spec, publish.stamp(feed, "").withColumn(
-            "partition", F.col("batch_label")))
-    refold_silver(run.wh)
+    feeds = {CUSTOMER: run.feeds.customers(spark), ORDERS: run.feeds.orders(spark)}
+    run.wh.switch([publish.write_batches(run.wh, spec, publish.stamp(feed, F.col("batch_label")))
+                   for spec, feed in feeds.items()])
+    upkeep.rebuild_silver(run.wh)
     return run.wh.table(FCT_ORDERS).select(*ORDER_COLUMNS, "customer_surrogate_id", "partition")
 
 
+def repair_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """After a gated replay, load the batches that failed without their bad rows; the mart."""
+    run = replayed_copy(spark, folder, "repair")
+    upkeep.repair_failed_batches(run.wh, run.feeds, run.checks)
+    return _mart(run.wh)
+
+
+def roll_back_batches(spark: SparkSession, folder: str, label: str | None = None) -> DataFrame:
+    """After a gated replay, take back all batches after ``label`` (by default the twelfth); the dimension."""
+    run = replayed_copy(spark, folder, "roll-back")
+    upkeep.roll_back(run.wh, label or run.labels[:12][-1])
+    return _dimension(run.wh).drop("customer_surrogate_id")
+
+
+def layer_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop and create each layer alone after a gated replay; rows before and after per table."""
+    wh = replayed(spark, folder)[0].wh
+    wh.create_layer(SERVING)
+    names = {layer: [wh.table_name(spec) for spec in specs] for layer, specs in LAYER_TABLES.items()}
+    names[SERVING] = [wh.serving_view]
+    rows = []
+    for layer, own in names.items():
+        before = [spark.table(name).count() for name in own]
+        wh.drop_layer(layer)
+        dropped = [not spark.catalog.tableExists(name) for name in own]
+        others = all(spark.catalog.tableExists(name) for other in names if other != layer for name in names[other])
+        wh.create_layer(layer)
+        rows += [(layer, name.split("`")[-2], n, gone, others, spark.table(name).count())
+                 for name, n, gone in zip(own, before, dropped)]
+    return spark.createDataFrame(rows, "layer STRING, object_name STRING, rows_before BIGINT, dropped BOOLEAN, "
+                                       "others_kept BOOLEAN, rows_after BIGINT")
+
+
+def item_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per item from a batch job with layers of its own; the item mart."""
+    run = _Run(spark, folder, "items", item_sales.item_layers,
+               [*item_sales.TABLES, VALIDATION_RESULTS, RUN_LEDGER])
+    run.replay()
+    return run.wh.table(item_sales.ITEM_MART).select(
+        "item_id", "num_orders", "delivered_orders", "first_batch", "partition")
+
+
 # -- the two publishing modes on their own -----------------------------------
 
 def replace_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each batch's orders into a batch-partitioned table, then republish.
 
-    Every batch is published in label order, republished with its distinct
-    rows, and the newest is republished empty: each write replaces only
-    its own partition, and the empty one clears it.
+    Every batch is published, republished with its distinct rows, and the newest is
+    republished empty: a write replaces the partitions it names and no others.
     """
     pin_utc(spark)
-    feeds = Feeds.in_folder(folder)
-    orders = feeds.orders(spark)
-    labels = batch_labels(orders)
+    orders = Feeds.in_folder(folder).orders(spark)
     wh = Warehouse(spark, new_run_dir(spark, "partitions"), new_database_name("strata")).create([ORDERS])
-    for label in labels:
-        batch = orders.where(F.col("batch_label") == label).select(*ORDER_COLUMNS)
-        publish.replace_partition(wh, ORDERS, publish.stamp(batch, label), {"partition": label})
-    for label in labels:
-        batch = orders.where(F.col("batch_label") == label).select(*ORDER_COLUMNS).distinct()
-        publish.replace_partition(wh, ORDERS, publish.stamp(batch, label), {"partition": label})
-    if labels:
-        empty = orders.where(F.lit(False)).select(*ORDER_COLUMNS)
-        publish.replace_partition(wh, ORDERS, publish.stamp(empty, labels[-1]), {"partition": labels[-1]})
+    rows = orders.select(*ORDER_COLUMNS, F.col("batch_label").alias("partition"))
+    for published in (rows, rows.distinct()):
+        wh.switch([publish.write_batches(wh, ORDERS, published.withColumn("etl_inserted", F.current_timestamp()))])
+    if labels := sorted(wh.slots()[ORDERS.name]):
+        publish.replace_partition(wh, ORDERS, publish.stamp(rows.where("false"), labels[-1]), labels[-1])
     return wh.table(ORDERS).select(*ORDER_COLUMNS, "partition")
 
 
@@ -238,7 +267,7 @@ CUSTOMER_VERSIONS = TableSpec(
     "customer_versions", "silver",
     "id BIGINT, first_name STRING, last_name STRING, state_id STRING, "
     "datetime_created TIMESTAMP, datetime_updated TIMESTAMP, batch_label STRING",
-    keys=("id", "datetime_updated"), mode=UPSERT, partition_by=())
+    keys=("id", "datetime_updated"), mode=UPSERT, bucket_by="id")
 
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:

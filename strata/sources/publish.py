@@ -1,24 +1,26 @@
-"""Publishing datasets: audit stamps, partition replacement, keyed upsert."""
+"""Publishing datasets: audit stamps, partition replacement, keyed upsert.
+
+The ``write_*`` functions only write; :meth:`Warehouse.switch` then shows one or more
+tables' changes at once.
+"""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.tables import UPSERT, TableSpec, Warehouse, quote
-
-log = logging.getLogger(__name__)
+from strata.sources.tables import UPSERT, Change, TableSpec, Warehouse, quote
 
 
 class DuplicateKeys(ValueError):
     """Two different source rows share one non-NULL key in a single merge."""
 
 
-def stamp(df: DataFrame, label: str, load_time: datetime | None = None) -> DataFrame:
+def stamp(df: DataFrame, label: str | Column, load_time: datetime | None = None) -> DataFrame:
     """Add the load time ``etl_inserted`` and the batch label ``partition``."""
     when = F.lit(load_time).cast("timestamp") if load_time else F.current_timestamp()
     return df.withColumns({"etl_inserted": when, "partition": F.lit(label)})
@@ -37,82 +39,89 @@ def _session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-def replace_partition(wh: Warehouse, spec: TableSpec, df: DataFrame,
-                      partition: dict[str, str], rows: int | None = None) -> None:
-    """Replace the partition named by ``partition`` with ``df``; others stay untouched.
+def _write(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    """Write rows, with their part, into the slots of those parts that are free."""
+    first = [part for part, slot in wh.slots().get(spec.name, {}).items() if slot == "a"]
+    slot = F.when(F.col(spec.part).cast("string").isin(first), "b").otherwise("a")
+    table = wh.files_name(spec)
+    columns = wh.spark.table(table).columns
+    with _session_conf(wh.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.withColumn("slot", slot).select(*columns).write.insertInto(table, overwrite=True)
+    wh.spark.catalog.refreshTable(table)
 
-    ``df`` holds every table column, partition columns included.  A
-    non-empty batch goes through a dynamic overwrite: output is staged and
-    only committed partitions are swapped, so a failed job leaves the old
-    rows readable.  An empty batch cannot name its partition through its
-    rows, so it clears the partition with a static overwrite (there is
-    nothing to lose mid-write).  Without rows, ``partition`` may name only the
-    first partition columns, to clear every partition below them.
-    """
-    spark = wh.spark
-    table = wh.table_name(spec)
-    cols = spec.column_names
-    out = df.select(*cols)
-    empty = (rows == 0) if rows is not None else out.isEmpty()
-    if empty:
-        data_cols = [c for c in cols if c not in partition]
-        spark.createDataFrame([], out.select(*data_cols).schema).createOrReplaceTempView("_strata_empty")
-        spec_sql = ", ".join(
-            f"{quote(k)} = '{partition[k].replace(chr(39), chr(39) * 2)}'" if k in partition else quote(k)
-            for k in spec.partition_by)
-        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec_sql}) "
-                      f"SELECT {', '.join(quote(c) for c in data_cols)} FROM _strata_empty")
-        spark.catalog.dropTempView("_strata_empty")
-    else:
-        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            out.write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-
-
-def check_unique_keys(source: DataFrame, keys: list[str]) -> None:
-    """Raise if two different rows share one key with no NULL part."""
-    keyed = source.where(F.expr(" AND ".join(f"{quote(k)} IS NOT NULL" for k in keys)))
-    clash = keyed.groupBy(*keys).count().where(F.col("count") > 1).limit(3).collect()
-    if clash:
-        raise DuplicateKeys(f"duplicate source keys {keys}: {[tuple(r)[:-1] for r in clash]}")
-
-
-def upsert(wh: Warehouse, spec: TableSpec, source: DataFrame,
-           step_hook=None) -> None:
-    """Merge ``source`` into the table on equality of every key column.
-
-    A source row matching a stored row replaces it whole; other source rows
-    are inserted; nothing is deleted.  NULL never equals NULL, so a row with
-    a NULL key part is always inserted.  Exact copies in the source
-    collapse; two different rows with one key raise :class:`DuplicateKeys`.
-
-    The merged table is written to a new copy and the catalog entry is
-    switched to it, so readers see the old or the new table.
+
+def _changed(wh: Warehouse, spec: TableSpec, parts: list[str], whole: bool = False) -> Change:
+    held = wh.slots().get(spec.name, {})
+    return Change(spec, {part: "b" if held.get(part) == "a" else "a" for part in parts}, whole)
+
+
+def write_batch(wh: Warehouse, spec: TableSpec, rows: DataFrame, label: str, count: int | None = None) -> Change:
+    """Write a batch's rows beside the current ones; ``count`` saves a look whether there are any."""
+    if count == 0 or (count is None and rows.isEmpty()):
+        return Change(spec, {label: ""})
+    _write(wh, spec, rows.withColumn("partition", F.lit(label)))
+    return _changed(wh, spec, [label])
+
+
+def write_batches(wh: Warehouse, spec: TableSpec, rows: DataFrame, whole: bool = False) -> Change:
+    """The same for every batch named in the column ``partition``; with ``whole`` others become empty."""
+    labels = [r[0] for r in rows.select("partition").distinct().collect()]
+    _write(wh, spec, rows)
+    return _changed(wh, spec, labels, whole)
+
+
+def merged(wh: Warehouse, spec: TableSpec, rows: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+    """The table, or some buckets of it, after ``rows`` replace stored rows with equal keys."""
+    stored = wh.table(spec) if buckets is None else wh.in_buckets(spec, buckets)
+    keys = list(spec.keys)
+    return stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*spec.column_names))
+
+
+def write_merge(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> Change:
+    """Write the buckets that ``rows`` fall in, as they are after merging them by key.
+
+    A row replaces the stored row with the same key; other rows are added and nothing
+    is deleted.  NULL never equals NULL.  Exact copies among the rows count once; two
+    different rows with one key raise :class:`DuplicateKeys`.
     """
     if spec.mode != UPSERT:
-        raise ValueError(f"{spec.name} is not an upserted table")
-    cols = spec.column_names
-    src = source.select(*cols).distinct()
-    check_unique_keys(src, list(spec.keys))
-    target = wh.table(spec)
-    merged = target.join(src.select(*spec.keys), list(spec.keys), "left_anti").unionByName(src)
-    location = wh.next_copy(spec)
-    merged.write.mode("errorifexists").parquet(location)
-    if step_hook:
-        step_hook("copy_written")
-    wh.switch_to(spec, location)
-
-
-def rewrite_table(wh: Warehouse, spec: TableSpec, df: DataFrame) -> None:
-    """Replace an upserted table whole: write a new copy, then switch to it."""
-    location = wh.next_copy(spec)
-    df.select(*spec.column_names).write.mode("errorifexists").parquet(location)
-    wh.switch_to(spec, location)
-
-
-def replace_partitions_of(wh: Warehouse, spec: TableSpec, df: DataFrame, clear: bool = False) -> None:
-    """Replace every partition that ``df`` has rows for; with ``clear`` the others are emptied."""
-    with _session_conf(wh.spark, "spark.sql.sources.partitionOverwriteMode", "static" if clear else "dynamic"):
-        df.select(*spec.column_names).write.insertInto(wh.table_name(spec), overwrite=True)
-    wh.spark.catalog.refreshTable(wh.table_name(spec))
+        raise ValueError(f"{spec.name} is not merged by key")
+    rows = rows.select(*spec.column_names).distinct()
+    no_null = F.expr(" AND ".join(f"{quote(k)} IS NOT NULL" for k in spec.keys))
+    per_key = rows.groupBy(*spec.keys, spec.bucket().alias("_bucket")).agg(F.count("*").alias("_n"))
+    clash = F.when(no_null & (F.col("_n") > 1), F.struct(*spec.keys))
+    buckets, example = per_key.agg(F.sort_array(F.collect_set("_bucket")), F.max(clash)).first()
+    if example:
+        raise DuplicateKeys(f"two different rows have the key {example.asDict()}")
+    if buckets:
+        after = merged(wh, spec, rows, buckets).withColumn("bucket", spec.bucket())
+        _write(wh, spec, after.repartition("bucket"))
+    return _changed(wh, spec, [str(b) for b in buckets])
+
+
+def write_table(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> Change:
+    """Write all rows of a table merged by key anew."""
+    rows = rows.withColumn("bucket", spec.bucket())
+    buckets = [str(r[0]) for r in rows.select("bucket").distinct().collect()]
+    _write(wh, spec, rows.repartition("bucket"))
+    return _changed(wh, spec, buckets, whole=True)
+
+
+def replace_partition(wh: Warehouse, spec: TableSpec, rows: DataFrame, label: str, count: int | None = None) -> None:
+    """Replace one batch's rows; other batches stay untouched."""
+    wh.switch([write_batch(wh, spec, rows, label, count)])
+
+
+def upsert(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    """Merge rows into the table by key, as :func:`write_merge` says."""
+    wh.switch([write_merge(wh, spec, rows)])
+
+
+def copy_tables(source: Warehouse, target: Warehouse, specs: Iterable[TableSpec]) -> None:
+    """Copy the current rows of tables, load times included, to another warehouse."""
+    held, changes = source.slots(), []
+    for spec in specs:
+        write = write_table if spec.mode == UPSERT else write_batches
+        change = write(target, spec, source.table(spec))
+        changes.append(Change(spec, {**dict.fromkeys(held.get(spec.name, {}), ""), **change.slots}, whole=True))
+    target.switch(changes)

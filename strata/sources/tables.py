@@ -1,18 +1,24 @@
 """The warehouse's tables: specs, catalog registration and re-attachment.
 
-Each table is an external Parquet table at ``<root>/<name>``.  Tables
-published by partition replacement are partitioned by the batch label
-column ``partition``.  The upserted dimension is copy-on-write: every
-merge writes a new numbered copy ``<root>/<name>/v<N>`` and the catalog
-entry is switched to it in one step, so readers see the old or the new
-table and never a partial one.
+A table's rows lie in Parquet files split by batch label or, for tables merged by
+key, by bucket.  Each part of a table has two slots, and a small file in the
+warehouse's folder says which slot holds its current rows.  Publishing writes the
+free slots of the parts it changes, then replaces that file: all changes show at
+once, a stop before that leaves the old rows, and the former slot stays readable
+for queries that began earlier.
+
+Readers use a view per table, which selects the current slots.  Its condition is on
+partition columns alone, so Spark reads no other files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.sources import fs
 
@@ -30,21 +36,27 @@ def quote(identifier: str) -> str:
 class TableSpec:
     name: str
     layer: str
-    columns: str                       # DDL of the data columns, audit columns excluded
+    columns: str                # DDL of the data columns, audit columns excluded
     keys: tuple[str, ...]
-    mode: str                          # REPLACE_PARTITION or UPSERT
-    partition_by: tuple[str, ...] = ("partition",)
-    extra: str = ""                    # DDL of partition columns beyond the batch label
+    mode: str                   # REPLACE_PARTITION (whole batches) or UPSERT (by key)
+    bucket_by: str = ""         # for UPSERT: rows with equal keys must agree on this column
+    buckets: int = 16           # choose it so that a bucket is a few hundred MB
+
+    @property
+    def part(self) -> str:
+        """The column that splits the table into parts."""
+        return "bucket" if self.mode == UPSERT else "partition"
 
     @property
     def ddl_columns(self) -> str:
-        cols = f"{self.columns}, {AUDIT}"
-        return f"{cols}, {self.extra}" if self.extra else cols
+        return f"{self.columns}, {AUDIT}"
 
     @property
     def column_names(self) -> list[str]:
-        from pyspark.sql.types import _parse_datatype_string
-        return [f.name for f in _parse_datatype_string(self.ddl_columns).fields]
+        return StructType.fromDDL(self.ddl_columns).fieldNames()
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
 
 
 CUSTOMER = TableSpec(
@@ -62,10 +74,8 @@ DIM_CUSTOMER = TableSpec(
     "id BIGINT, customer_surrogate_id STRING, first_name STRING, last_name STRING, "
     "state_id STRING, datetime_created TIMESTAMP, datetime_updated TIMESTAMP, "
     "current BOOLEAN, valid_from TIMESTAMP, valid_to TIMESTAMP, "
-    # What each batch sent for the version, by batch label.
-    "sent ARRAY<STRUCT<label: STRING, first_name: STRING, last_name: STRING, state_id: STRING, "
-    "datetime_created: TIMESTAMP>>",
-    keys=("customer_surrogate_id",), mode=UPSERT, partition_by=())
+    "sent_in STRING",           # the newest batch that sent the version
+    keys=("customer_surrogate_id",), mode=UPSERT, bucket_by="id")
 FCT_ORDERS = TableSpec(
     "fct_orders", "silver",
     "order_id STRING, customer_id BIGINT, item_id STRING, item_name STRING, "
@@ -77,28 +87,45 @@ SALES_MART = TableSpec(
     keys=("deliver_date", "state_id", "partition"), mode=REPLACE_PARTITION)
 VALIDATION_RESULTS = TableSpec(
     "validation_results", "audit",
-    "dataset STRING, `check` STRING, column_name STRING, row_count BIGINT, "
+    "layer STRING, dataset STRING, `check` STRING, column_name STRING, row_count BIGINT, "
     "unexpected_count BIGINT, success BOOLEAN",
-    keys=("partition", "layer", "dataset", "check", "column_name"), mode=REPLACE_PARTITION,
-    partition_by=("partition", "layer"), extra="layer STRING")
+    keys=("partition", "layer", "dataset", "check", "column_name"), mode=REPLACE_PARTITION)
 RUN_LEDGER = TableSpec(
     "run_ledger", "audit", "batch_label STRING, outcome STRING",
     keys=("partition",), mode=REPLACE_PARTITION)
+REJECTED_CUSTOMERS = TableSpec(
+    "rejected_customers", "audit", f"{CUSTOMER.columns}, reason STRING", keys=(), mode=REPLACE_PARTITION)
+REJECTED_ORDERS = TableSpec(
+    "rejected_orders", "audit", f"{ORDERS.columns}, reason STRING", keys=(), mode=REPLACE_PARTITION)
 
 LAYER_TABLES = {"bronze": (CUSTOMER, ORDERS), "silver": (DIM_CUSTOMER, FCT_ORDERS),
                 "gold": (SALES_MART,)}
-ALL_TABLES = (CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART, VALIDATION_RESULTS, RUN_LEDGER)
+ALL_TABLES = (CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART, VALIDATION_RESULTS, RUN_LEDGER,
+              REJECTED_CUSTOMERS, REJECTED_ORDERS)
+
+SERVING = "serving"
+
+
+@dataclass(frozen=True)
+class Change:
+    """Slots written for parts of a table ("" for no rows); ``whole`` if there are no other parts."""
+
+    spec: TableSpec
+    slots: dict[str, str]
+    whole: bool = False
 
 
 @dataclass
 class Warehouse:
-    """A set of warehouse tables under one storage root and catalog database."""
+    """A set of warehouse tables under one storage root and catalog database.
+
+    One writer at a time; readers may run whenever they like.
+    """
 
     spark: SparkSession
     root: str
     database: str
     serving_database: str = ""
-    _own_copies: dict[str, list[str]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -110,93 +137,104 @@ class Warehouse:
         name = spec if isinstance(spec, str) else spec.name
         return f"{quote(self.database)}.{quote(name)}"
 
+    def files_name(self, spec: TableSpec) -> str:
+        return self.table_name(f"{spec.name}_files")
+
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
 
     def table(self, spec: TableSpec) -> DataFrame:
         return self.spark.table(self.table_name(spec))
 
-    # -- copies of the upserted tables ------------------------------------
-    def copies(self, spec: TableSpec) -> list[str]:
-        return [d for d in fs.list_dirs(self.spark, self.location(spec)) if d.startswith("v")]
-
-    def complete_copies(self, spec: TableSpec) -> list[str]:
-        return [d for d in self.copies(spec)
-                if fs.exists(self.spark, f"{self.location(spec)}/{d}/_SUCCESS")]
-
-    def next_copy(self, spec: TableSpec) -> str:
-        taken = [int(d[1:]) for d in self.copies(spec) if d[1:].isdigit()]
-        return f"{self.location(spec)}/v{(max(taken) + 1 if taken else 0):06d}"
-
-    def switch_to(self, spec: TableSpec, location: str) -> None:
-        """Point the table at a copy that this object has just written.
-
-        The copy before it stays for readers that began earlier; older ones are
-        removed if this object wrote them.
-        """
-        self.spark.sql(f"ALTER TABLE {self.table_name(spec)} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.table_name(spec))
-        own = self._own_copies.setdefault(spec.name, [])
-        own.append(location)
-        while len(own) > 2:
-            fs.delete_own(self.spark, own.pop(0))
+    def in_buckets(self, spec: TableSpec, buckets: list[int]) -> DataFrame:
+        """The current rows of some buckets; only their files are read."""
+        slots = self.slots().get(spec.name, {})
+        names = [f"{b}/{slots[str(b)]}" for b in buckets if slots.get(str(b))]
+        return self.spark.table(self.files_name(spec)).where(
+            F.concat("bucket", F.lit("/"), "slot").isin(names)).select(*spec.column_names)
+
+    # -- current slots ------------------------------------------------------
+    def slots(self) -> dict[str, dict[str, str]]:
+        """Per table and published part, the slot with its current rows; an empty part has none ("")."""
+        return self._state()["tables"]
+
+    def _state(self) -> dict:
+        # Two files take turns, so that one is whole whenever a write stops.
+        found = [{"version": 0, "tables": {}}]
+        for name in "ab":
+            try:
+                found.append(json.loads(fs.read_text(self.spark, f"{self.root}/current-{name}.json") or "{}"))
+            except ValueError:
+                continue
+        return max(found, key=lambda state: state.get("version", -1))
+
+    def switch(self, changes: list[Change]) -> None:
+        """Make the written slots current, all at once."""
+        state = self._state()
+        for change in changes:
+            slots = {} if change.whole else state["tables"].get(change.spec.name, {})
+            state["tables"][change.spec.name] = {**slots, **change.slots}
+        state["version"] += 1
+        fs.write_text(self.spark, f"{self.root}/current-{'ab'[state['version'] % 2]}.json", json.dumps(state))
+        for change in changes:
+            self._create_view(change.spec, state["tables"][change.spec.name])
 
     # -- DDL --------------------------------------------------------------
-    def _create(self, spec: TableSpec, location: str) -> None:
-        parts = f" PARTITIONED BY ({', '.join(quote(c) for c in spec.partition_by)})" if spec.partition_by else ""
-        fs.mkdirs(self.spark, location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(spec)} ({spec.ddl_columns}) "
-            f"USING parquet{parts} LOCATION '{location}'")
-        if spec.partition_by:
-            self.spark.sql(f"ALTER TABLE {self.table_name(spec)} RECOVER PARTITIONS")
+    def _create_view(self, spec: TableSpec, slots: dict[str, str]) -> None:
+        names = ", ".join("'" + f"{part}/{slot}".replace("\\", "\\\\").replace("'", "\\'") + "'" for part, slot in sorted(slots.items()) if slot)
+        chosen = f"concat({quote(spec.part)}, '/', slot) IN ({names})" if names else "false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(spec)} AS SELECT {', '.join(map(quote, spec.column_names))} "
+                       f"FROM {self.files_name(spec)} WHERE {chosen}")
 
     def create(self, specs=ALL_TABLES) -> "Warehouse":
-        """Create the database and any missing tables; existing data is reattached."""
+        """Create the database and any missing tables; stored rows are reattached."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)}")
+        slots = self.slots()
         for spec in specs:
-            if spec.mode == UPSERT:
-                complete = self.complete_copies(spec)
-                if complete:
-                    location = f"{self.location(spec)}/{complete[-1]}"
-                else:
-                    location = self.next_copy(spec)
-                    self._empty_copy(spec, location)
-                self._create(spec, location)
-            else:
-                self._create(spec, self.location(spec))
+            columns = f"{spec.ddl_columns}, slot STRING" + ", bucket INT" * (spec.mode == UPSERT)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.files_name(spec)} ({columns}) USING parquet "
+                           f"PARTITIONED BY ({quote(spec.part)}, slot) LOCATION '{self.location(spec)}'")
+            if slots.get(spec.name):
+                self.spark.sql(f"ALTER TABLE {self.files_name(spec)} RECOVER PARTITIONS")
+            self._create_view(spec, slots.get(spec.name, {}))
         return self
 
-    def _empty_copy(self, spec: TableSpec, location: str) -> None:
-        empty = self.spark.createDataFrame([], spec.ddl_columns)
-        empty.coalesce(1).write.mode("overwrite").parquet(location)
+    def _drop(self, specs) -> None:
+        if self.spark.catalog.databaseExists(self.database):
+            for spec in specs:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.table_name(spec)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.files_name(spec)}")
+            self._drop_database_if_empty(self.database)
 
-    def drop_layer(self, layer: str, keep_data: bool = True) -> None:
-        """Drop a layer's catalog entries (the files stay: tables are external)."""
-        for spec in LAYER_TABLES[layer]:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(spec)}")
-        self._drop_database_if_empty(self.database)
+    def create_layer(self, layer: str) -> None:
+        """Create one layer's tables, or its view for the layer ``serving``; stored rows come back."""
+        if layer == SERVING:
+            self.create_serving_view()
+        else:
+            self.create(LAYER_TABLES[layer])
+
+    def drop_layer(self, layer: str) -> None:
+        """Take one layer out of the catalog and leave its rows in storage; an absent one is no error."""
+        if layer != SERVING:
+            self._drop(LAYER_TABLES[layer])
+        elif self.spark.catalog.databaseExists(self.serving_database):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.serving_view}")
+            self._drop_database_if_empty(self.serving_database)
 
     def _drop_database_if_empty(self, database: str) -> None:
         if not self.spark.sql(f"SHOW TABLES IN {quote(database)}").take(1):
             self.spark.sql(f"DROP DATABASE IF EXISTS {quote(database)}")
 
     def drop(self) -> None:
-        """Drop every table, the serving view, and then the empty databases."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {quote(self.serving_database)}.{quote('sales_mart')}")
-        if self.spark.catalog.databaseExists(self.serving_database):
-            self._drop_database_if_empty(self.serving_database)
-        for spec in ALL_TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(spec)}")
-        if self.spark.catalog.databaseExists(self.database):
-            self._drop_database_if_empty(self.database)
-
-    def forget_catalog(self) -> None:
-        """Drop the catalog entries only, as a new session would see the storage."""
-        for spec in ALL_TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(spec)}")
+        """Drop the serving view, every table, and then the empty databases."""
+        self.drop_layer(SERVING)
+        self._drop(ALL_TABLES)
 
     # -- serving ------------------------------------------------------------
+    @property
+    def serving_view(self) -> str:
+        return f"{quote(self.serving_database)}.{quote('sales_mart')}"
+
     def create_serving_view(self) -> str:
         """The newest mart batch as (state_id, delivery_date, num_orders).
 
@@ -204,7 +242,7 @@ class Warehouse:
         partition before reading; ``IN (subquery)`` would plan a join instead.
         """
         mart = self.table_name(SALES_MART)
-        view = f"{quote(self.serving_database)}.{quote('sales_mart')}"
+        view = self.serving_view
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.serving_database)}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {view} AS "

@@ -61,12 +61,7 @@ def fold_customers(wh: Warehouse, landing: str, checkpoint: str, files_per_trigg
             if batch.isEmpty():
                 return
             label = batch.select(F.max("batch_label")).first()[0]
-            rows = fold(wh.table(DIM_CUSTOMER), batch).to_store.persist()
-            try:
-                if not rows.isEmpty():
-                    publish.upsert(wh, DIM_CUSTOMER, publish.stamp(rows, label))
-            finally:
-                rows.unpersist()
+            publish.upsert(wh, DIM_CUSTOMER, publish.stamp(fold(wh.table(DIM_CUSTOMER), batch), label))
         finally:
             batch.unpersist()
 

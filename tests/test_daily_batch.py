@@ -1,17 +1,22 @@
 """Single batches against a standing warehouse. All customers and orders are made up for the tests."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from strata.daily import run_batch
 from strata.operators.quality import InvalidData, checks_from_suites
-from strata.plans.pipeline import replay
-from strata.plans.warehouse_queries import daily_batch, refold_silver
+from strata.plans.pipeline import BatchJob, Interrupted, Layer, replay
+from strata.plans.sales import sales_layers
+from strata.plans.upkeep import rebuild_silver, repair_failed_batches
+from strata.plans.warehouse_queries import daily_batch
 from strata.session import new_database_name
 from strata.sources import publish
 from strata.sources.feeds import Feeds
-from strata.sources.tables import ALL_TABLES, DIM_CUSTOMER, FCT_ORDERS, RUN_LEDGER, VALIDATION_RESULTS, Warehouse
+from strata.sources.tables import (ALL_TABLES, DIM_CUSTOMER, FCT_ORDERS, REJECTED_CUSTOMERS, REJECTED_ORDERS, RUN_LEDGER,
+                                   SALES_MART, UPSERT, VALIDATION_RESULTS, TableSpec, Warehouse)
 
 FIRST, SECOND = "2024-01-01-02-00-00", "2024-01-02-02-00-00"
 
@@ -99,22 +104,103 @@ def test_rerun_of_the_oldest_batch_changes_no_table(spark, tmp_path):
 
     # Silver is damaged: no dimension, and facts of a batch that never was.
     warehouse = Warehouse(spark, root, database)
-    publish.rewrite_table(warehouse, DIM_CUSTOMER, warehouse.table(DIM_CUSTOMER).where("false"))
-    publish.replace_partition(warehouse, FCT_ORDERS, warehouse.table(FCT_ORDERS).withColumn(
-        "partition", F.lit("1999")), {"partition": "1999"})
-    refold_silver(warehouse)
+    warehouse.switch([publish.write_table(warehouse, DIM_CUSTOMER, warehouse.table(DIM_CUSTOMER).where("false"))])
+    publish.replace_partition(warehouse, FCT_ORDERS, warehouse.table(FCT_ORDERS), "1999")
+    rebuild_silver(warehouse)
     rebuilt = contents()
     assert rebuilt["fct_orders"] == before["fct_orders"]
     assert len(rebuilt["dim_customer"]) == len(before["dim_customer"]) == 3
 
 
-def test_only_two_copies_of_the_dimension_stay(spark, tmp_path):
-    labels = [f"2024-01-0{day}-02-00-00" for day in range(1, 5)]
-    feeds = write_feeds(tmp_path, [f"('{label}', {n}, 'CA', '2023-05-01')" for n, label in enumerate(labels)],
-                        [f"('{label}', 'o{n}', {n})" for n, label in enumerate(labels)])
+def stored_files(root):
+    return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
+
+
+def test_daily_runs_neither_pile_up_files_nor_rows(spark, tmp_path):
+    """Each run has a catalog of its own, like a new session; all send the same customer."""
+    labels = [f"2024-01-{day:02}-02-00-00" for day in range(1, 6)]
+    feeds = write_feeds(tmp_path, [f"('{label}', 1, 'CA', '2023-05-01')" for label in labels],
+                        [f"('{label}', 'o{n}', 1)" for n, label in enumerate(labels)])
+    root = tmp_path / "warehouse"
+    for label in labels:
+        database = new_database_name("daily")
+        run_batch(spark, feeds, str(root), label, database)
+    warehouse = Warehouse(spark, str(root), database)
+    rows = warehouse.table(DIM_CUSTOMER).drop("etl_inserted").collect()
+    assert [(r.id, r.state_id, r.sent_in) for r in rows] == [(1, "CA", labels[-1])]
+    assert len(stored_files(root / "dim_customer")) == 2  # the current slot and the one before it
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), new_database_name("buckets")).create([ITEMS])
+    publish.upsert(warehouse, ITEMS, publish.stamp(spark.range(1000).selectExpr("id", "'old' AS name"), FIRST))
+    before, reader = stored_files(tmp_path), warehouse.table(ITEMS)
+    change = publish.write_merge(warehouse, ITEMS, publish.stamp(
+        spark.createDataFrame([(7, "new"), (7, "new"), (None, "no id")], "id BIGINT, name STRING"), SECOND))
+    new = stored_files(tmp_path).items() - before.items()
+    assert len(new) == len(change.slots) <= 2 < ITEMS.buckets
+    assert warehouse.table(ITEMS).where("name <> 'old'").isEmpty()  # written, not yet shown
+    warehouse.switch([change])
+    assert warehouse.table(ITEMS).where("name = 'new'").count() == 1 and warehouse.table(ITEMS).count() == 1001
+    assert reader.where("name = 'old'").count() == 1000  # a query that began earlier
+    with pytest.raises(publish.DuplicateKeys):
+        publish.upsert(warehouse, ITEMS, publish.stamp(
+            spark.createDataFrame([(7, "a"), (7, "b")], "id BIGINT, name STRING"), SECOND))
+
+
+ITEMS = TableSpec("items", "silver", "id BIGINT, name STRING", keys=("id",), mode=UPSERT, bucket_by="id")
+
+
+def test_a_stop_at_any_step_keeps_the_old_rows(spark, tmp_path):
+    """The batch runs again, is stopped at each step in turn, and is then read by a new session."""
+    feeds = write_feeds(tmp_path, [f"('{FIRST}', 1, 'CA', '2023-05-01')", f"('{SECOND}', 1, 'NY', '2023-06-01')"],
+                        [f"('{FIRST}', 'o1', 1)", f"('{SECOND}', 'o2', 1)"])
+    inputs, root = Feeds.in_folder(feeds), str(tmp_path / "warehouse")
+    run_batch(spark, feeds, root, FIRST, new_database_name("stop"))
+    steps, stopped = [], 0
+    while True:
+        warehouse = Warehouse(spark, root, new_database_name("stop")).create()
+        silver_done = "silver:published" in steps
+        states = [r.state_id for r in warehouse.table(DIM_CUSTOMER).where("current").collect()]
+        assert states == ["NY" if silver_done else "CA"]
+        assert warehouse.table(FCT_ORDERS).count() == 1 + silver_done
+
+        def stop(label, step):
+            if step not in steps:
+                steps.append(step)
+                raise Interrupted(step)
+        try:
+            BatchJob(warehouse, sales_layers(inputs), checks_from_suites(inputs.suites(spark)), stop).run(SECOND)
+            break
+        except Interrupted:
+            stopped += 1
+    assert stopped == len(steps) == 9
+
+
+def test_missing_datasets_are_named(spark, tmp_path):
+    layer = Layer("silver", (ITEMS,), lambda batch, inputs: {}, inputs=("orders",))
+    warehouse = Warehouse(spark, str(tmp_path), new_database_name("missing")).create([ITEMS, VALIDATION_RESULTS])
+    with pytest.raises(ValueError, match="lack .'orders'"):
+        BatchJob(warehouse, [layer], []).run(FIRST)
+
+
+def test_repair_keeps_bad_rows_and_repeats_without_effect(spark, tmp_path):
+    """The first batch fails; its customer arrives late and changes the second batch's mart."""
+    feeds = write_feeds(
+        tmp_path, [f"('{FIRST}', NULL, 'CA', '2023-05-01')", f"('{FIRST}', 1, 'CA', '2023-07-01')",
+                   f"('{SECOND}', 1, 'NY', '2023-06-01')"],
+        [f"('{FIRST}', 'o1', 1)", f"('{FIRST}', 'o1', 1)", f"('{FIRST}', 'o2', 1)", f"('{FIRST}', 'o2', 3)",
+         f"('{FIRST}', 'o3', 3)", f"('{SECOND}', 'o4', 1)"])
     inputs = Feeds.in_folder(feeds)
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database_name("copies")).create()
-    replay(warehouse, inputs, checks_from_suites(inputs.suites(spark)), labels)
-    assert warehouse.table(DIM_CUSTOMER).count() == 4
-    # The empty first copy was not switched to, so it counts apart.
-    assert len(warehouse.copies(DIM_CUSTOMER)) <= 3
+    checks = checks_from_suites(inputs.suites(spark))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database_name("repair")).create()
+    replay(BatchJob(warehouse, sales_layers(inputs), checks), [FIRST, SECOND])
+    assert [r.state_id for r in warehouse.table(SALES_MART).collect()] == ["NY"]
+    assert repair_failed_batches(warehouse, inputs, checks) == [FIRST]
+    mart = {(r.partition, r.state_id, r.num_orders) for r in warehouse.table(SALES_MART).collect()}
+    assert mart == {(FIRST, "CA", 1), (SECOND, "CA", 1)}
+    assert [r.reason for r in warehouse.table(REJECTED_CUSTOMERS).collect()] == ["null_id"]
+    assert sorted((r.order_id, r.reason) for r in warehouse.table(REJECTED_ORDERS).collect()) == [
+        ("o1", "repeated_row"), ("o2", "conflicting_order_id"), ("o2", "conflicting_order_id"), ("o3", "no_state")]
+    slots = warehouse.slots()
+    assert repair_failed_batches(warehouse, inputs, checks) == [] and warehouse.slots() == slots

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from strata.operators.quality import checks_from_suites
 from strata.plans import reference_sql
 from strata.plans import warehouse_queries as wq
-from strata.plans.pipeline import replay
+from strata.plans import upkeep
+from strata.plans.pipeline import BatchJob, replay
+from strata.plans.sales import sales_layers
 from strata.session import new_database_name, new_run_dir
 from strata.sources.feeds import Feeds, batch_labels
 from strata.sources.tables import DIM_CUSTOMER, FCT_ORDERS, ORDERS, VALIDATION_RESULTS, Warehouse
@@ -33,8 +35,8 @@ def small_folder(root, tmp_path_factory):
 def replayed(spark, small_folder):
     feeds = Feeds.in_folder(small_folder)
     wh = Warehouse(spark, new_run_dir(spark, "test-replay"), new_database_name("t")).create()
-    reports = replay(wh, feeds, checks_from_suites(feeds.suites(spark)), batch_labels(feeds.calendar(spark)))
-    return wh, reports
+    job = BatchJob(wh, sales_layers(feeds), checks_from_suites(feeds.suites(spark)))
+    return wh, replay(job, batch_labels(feeds.calendar(spark)))
 
 
 def test_incident_batch_stops_at_bronze(replayed):
@@ -96,12 +98,13 @@ def test_backfill_leaves_tables_unchanged(spark, replayed, small_folder):
     wh, _ = replayed
     feeds = Feeds.in_folder(small_folder)
     before_dim = sorted(map(tuple, wq._dimension(wh).collect()))
-    replay(wh, feeds, checks_from_suites(feeds.suites(spark)), ["2024-03-16-02-00-00"])
+    replay(BatchJob(wh, sales_layers(feeds), checks_from_suites(feeds.suites(spark))), ["2024-03-16-02-00-00"])
     assert sorted(map(tuple, wq._dimension(wh).collect())) == before_dim
     assert_same_rows(wq._mart(wh), reference_sql("gold_load"), small_folder)
 
 
-@pytest.mark.parametrize("name", ["resume_replay", "replace_partition", "upsert", "rebuild_silver"])
+@pytest.mark.parametrize("name", ["resume_replay", "replace_partition", "upsert", "rebuild_silver", "item_sales_job",
+                                  "repair_failed_batches", "roll_back_batches"])
 def test_warehouse_job(spark, small_folder, name):
     job = getattr(wq, name)
     assert_same_rows(job(spark, small_folder), reference_sql(name), small_folder)
