@@ -47,6 +47,9 @@ FEED_JOBS: dict[str, Job] = {
     "customer_churn_by_state": aq.customer_churn_by_state,
     "order_delivery_lag": aq.order_delivery_lag,
     "orders_as_placed": aq.orders_as_placed,
+    "late_batches": aq.late_batches,
+    "order_cohorts": aq.order_cohorts,
+    "close_removed_customers": dq.close_removed_customers,
     "gen_customers": sq.gen_customers,
     "gen_orders": sq.gen_orders,
 }
@@ -66,6 +69,10 @@ WAREHOUSE_JOBS: dict[str, Job] = {
     "daily_batch": wq.daily_batch,
     "resume_replay": wq.resume_replay,
     "rebuild_silver": wq.rebuild_silver,
+    "repair_failed_batches": wq.repair_failed_batches,
+    "roll_back_batches": wq.roll_back_batches,
+    "layer_tables": wq.layer_tables,
+    "item_sales_job": wq.item_sales_job,
 }
 
 

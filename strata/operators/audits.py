@@ -101,3 +101,47 @@ def orders_as_placed(orders: DataFrame, customer_feed: DataFrame) -> DataFrame:
              & (F.col("_until").isNull() | (F.col("datetime_order_placed") < F.col("_until"))))
     return once.join(known, valid, "left").select(
         *keys, "delivered_on", "first_batch", "last_batch", "version_from", "state_id")
+
+
+def late_batches(calendar: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per batch, the share of orders placed before its window, and what they touch.
+
+    A window runs from the next smaller cutoff to the batch's own; the first has no
+    start.  ``mart_days`` are the delivery dates of the early orders, ``home_batches``
+    the batches in whose windows they were placed.  Orders and windows meet on the
+    calendar months they share.
+    """
+    cutoffs = calendar.select("cutoff_at").distinct()
+    # One row per scheduled batch, so one task can order them.
+    starts = cutoffs.withColumn("start", F.lag("cutoff_at").over(Window.orderBy("cutoff_at")))
+    windows = calendar.select("batch_label", "cutoff_at").join(starts, "cutoff_at")
+    placed, first = F.col("datetime_order_placed"), calendar.select(F.min("cutoff_at")).scalar()
+    early = (orders.join(windows, "batch_label").where(placed < F.col("start"))
+             .select("batch_label", utc_date("delivered_on").alias("day"), placed,
+                     F.trunc(F.greatest(placed, first), "month").alias("month")))
+    homes = windows.select(
+        F.col("batch_label").alias("home"), "start", "cutoff_at",
+        F.explode(F.sequence(F.trunc(F.coalesce("start", "cutoff_at"), "month"), F.trunc("cutoff_at", "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    inside = (F.col("start").isNull() | (placed >= F.col("start"))) & (placed < F.col("cutoff_at"))
+    found = early.join(homes, "month").where(inside).groupBy("batch_label").agg(
+        F.sort_array(F.collect_set("day")).alias("mart_days"), F.sort_array(F.collect_set("home")).alias("home_batches"))
+    counts = orders.join(windows, "batch_label").groupBy("batch_label").agg(
+        F.count("*").alias("orders"), F.count_if(placed < F.col("start")).alias("early_orders"))
+    rows = calendar.select("batch_label").join(counts, "batch_label", "left").join(found, "batch_label", "left")
+    return rows.select(
+        "batch_label", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("orders", "early_orders")],
+        (F.col("early_orders") / F.col("orders")).alias("early_share"),
+        F.coalesce("mart_days", F.array().cast("array<date>")).alias("mart_days"),
+        F.coalesce("home_batches", F.array().cast("array<string>")).alias("home_batches"))
+
+
+def order_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them order in each month."""
+    month = F.trunc(utc_date("datetime_order_placed"), "month")
+    active = orders.where("customer_id IS NOT NULL").select("customer_id", month.alias("order_month")).distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    counts = active.join(cohorts, "customer_id").groupBy("cohort_month", "order_month").agg(F.count("*").alias("customers"))
+    # Every customer of a cohort orders in its first month.
+    sizes = counts.where("order_month = cohort_month").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").withColumn("retained", F.col("customers") / F.col("cohort_size"))

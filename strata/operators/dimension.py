@@ -42,6 +42,23 @@ def scd2_dimension(customer_feed: DataFrame) -> DataFrame:
     return chain_versions(versions(customer_feed)).select(*DIMENSION_COLUMNS)
 
 
+def close_removed_customers(customer_feed: DataFrame, removals: DataFrame) -> DataFrame:
+    """The dimension in which a removal notice (id, removed_at) ends a customer's open version.
+
+    A version ends at the customer's next version or notice, whichever comes first, so a
+    removed customer has no current version until a newer one arrives.  Versions and
+    notices form one sequence of times per customer; a notice at the time of a version
+    ends the one before it.
+    """
+    vers = versions(customer_feed).select("id", "datetime_updated", *CUSTOMER_ATTRIBUTES, F.lit(True).alias("_version"))
+    notices = removals.where("id IS NOT NULL AND removed_at IS NOT NULL").select(
+        "id", F.col("removed_at").alias("datetime_updated"), F.lit(False).alias("_version"))
+    times = (vers.unionByName(notices, allowMissingColumns=True).groupBy("id", "datetime_updated")
+             .agg(F.max(F.struct("_version", *CUSTOMER_ATTRIBUTES)).alias("_top")))
+    chained = chain_versions(times.select("id", "datetime_updated", "_top.*"), keep=["_version"])
+    return chained.where("_version").select(*DIMENSION_COLUMNS)
+
+
 def current_customers(customer_feed: DataFrame) -> DataFrame:
     """Each customer's current version: the greatest update time over all batches.
 
@@ -112,10 +129,24 @@ def changes_expired(customer_feed: DataFrame) -> DataFrame:
 
 
 def change_set(customer_feed: DataFrame) -> DataFrame:
-    """All three kinds of change per batch, repeats kept, tagged by ``change``."""
-    return (changes_unmatched(customer_feed).withColumn("change", F.lit("unmatched"))
-            .unionByName(changes_superseding(customer_feed).withColumn("change", F.lit("superseding")))
-            .unionByName(changes_expired(customer_feed).withColumn("change", F.lit("expired"))))
+    """All three kinds of change per batch, repeats kept, tagged by ``change``.
+
+    Each incoming row is classified once: it opens a version and, if it supersedes the
+    current one, closes that.
+    """
+    rows = _incoming_with_prior(customer_feed)
+    supersedes = F.coalesce(F.col("prev_t") < F.col("datetime_updated"), F.lit(False))
+    opens, t = F.col("_opens"), F.col("datetime_updated")
+    own, prior = F.struct(*CUSTOMER_ATTRIBUTES), F.struct(*[F.col(f"prev.{a}").alias(a) for a in CUSTOMER_ATTRIBUTES])
+    both = rows.withColumn("_opens", F.explode(F.when(supersedes, F.array(F.lit(True), F.lit(False)))
+                                               .otherwise(F.array(F.lit(True)))))
+    valid_from = F.when(opens, t).otherwise(F.col("prev_t"))
+    return both.select(
+        "batch_label", "id", valid_from.alias("valid_from"), F.when(opens, own).otherwise(prior).alias("_attributes"),
+        t.alias("datetime_updated"), opens.alias("current"), F.when(opens, open_end()).otherwise(t).alias("valid_to"),
+        F.when(~opens, "expired").when(supersedes, "superseding").otherwise("unmatched").alias("change"),
+    ).select("batch_label", "id", surrogate_key("id", "valid_from").alias("customer_surrogate_id"), "_attributes.*",
+             "datetime_updated", "current", "valid_from", "valid_to", "change")
 
 
 def stale_rows(customer_feed: DataFrame) -> DataFrame:
@@ -266,7 +297,7 @@ def current_rows(dimension: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "DIMENSION_COLUMNS", "CHANGE_COLUMNS", "chain_versions", "scd2_dimension",
+    "DIMENSION_COLUMNS", "CHANGE_COLUMNS", "chain_versions", "scd2_dimension", "close_removed_customers",
     "current_customers", "surrogate_keys", "changes_unmatched", "changes_superseding",
     "changes_expired", "change_set", "stale_rows", "versions_at_cutoffs",
     "customer_as_of", "dimension_integrity", "fold", "rebuilt_dimension",

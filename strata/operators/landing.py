@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     """(batch, order_id) pairs landing more than once in the batch.
 
-    ``identical`` compares whole rows: all copies are equal exactly when the
-    smallest and greatest row (under a total order that ranks NULLs) are
-    equal NULL-safely.  Both are partial aggregates, so no group is
-    collected.
+    Only keys are shuffled to find repeated ones; ``identical`` then compares whole
+    rows of those.  All copies are equal exactly when the smallest and greatest row
+    (under a total order that ranks NULLs) are equal NULL-safely.
     """
+    keys = ["batch_label", "order_id"]
+    repeated = (orders.where(F.col("order_id").isNotNull()).groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
     row = F.struct(*[F.col(c) for c in orders.columns])
-    return (orders.where(F.col("order_id").isNotNull())
-            .groupBy("batch_label", "order_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-            .where(F.col("copies") > 1)
-            .select("batch_label", "order_id", "copies",
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+    return (orders.select(*keys, row.alias("_row")).join(repeated, keys).groupBy(*keys, "copies")
+            .agg(F.min("_row").eqNullSafe(F.max("_row")).alias("identical")))
 
 
 def resent_orders(orders: DataFrame) -> DataFrame:

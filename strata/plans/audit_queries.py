@@ -39,3 +39,14 @@ def orders_as_placed(spark: SparkSession, folder: str) -> DataFrame:
     """Every order once, with its customer's state when it was placed."""
     f = _feeds(spark, folder)
     return audits.orders_as_placed(f.orders(spark), f.customers(spark))
+
+
+def late_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that landed after the batch they belong to, and the marts they touch."""
+    f = _feeds(spark, folder)
+    return audits.late_batches(f.calendar(spark), f.orders(spark))
+
+
+def order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention: customers by first month, and how many order in each later one."""
+    return audits.order_cohorts(_feeds(spark, folder).orders(spark))

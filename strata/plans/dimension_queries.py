@@ -76,3 +76,9 @@ def state_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers per state code (verbatim; NULL is its own group)."""
     current = dim.current_customers(_feeds(spark, folder).customers(spark))
     return current.groupBy("state_id").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def close_removed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension over all batches, with versions ended by removal notices."""
+    f = _feeds(spark, folder)
+    return dim.close_removed_customers(f.customers(spark), f.removals(spark))

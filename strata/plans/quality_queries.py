@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from strata.operators import facts
 from strata.operators.dimension import DIMENSION_COLUMNS, scd2_dimension, version_history
 from strata.operators.quality import Check, checks_from_suites, evaluate
-from strata.session import pin_utc
+from strata.session import new_database_name, new_run_dir, pin_utc
+from strata.sources import publish
 from strata.sources.feeds import CUSTOMER_ATTRIBUTES, Feeds, batch_labels
+from strata.sources.tables import VALIDATION_RESULTS, Warehouse
 
 
 #: Dimension columns of a version that arrivals of later versions change.
@@ -114,9 +116,15 @@ def run_suites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch and layer: may the layer publish, and which checks failed."""
-    results = _results_with_layer(spark, folder)
+    """Per batch and layer: may the layer publish, and which checks failed.
+
+    All results are stored first; the decisions are read from them.
+    """
+    wh = Warehouse(spark, new_run_dir(spark, "gate"), new_database_name("strata")).create([VALIDATION_RESULTS])
+    results = publish.stamp(_results_with_layer(spark, folder), F.col("batch_label"))
+    wh.switch([publish.write_batches(wh, VALIDATION_RESULTS, results.persist())])
+    results.unpersist()
     name = F.concat_ws(".", "dataset", "check", "column_name")
-    return results.groupBy("batch_label", "layer").agg(
+    return wh.table(VALIDATION_RESULTS).groupBy(F.col("partition").alias("batch_label"), "layer").agg(
         F.bool_and("success").alias("passed"),
         F.sort_array(F.collect_list(F.when(~F.col("success"), name))).alias("failed_checks"))

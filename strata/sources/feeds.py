@@ -21,6 +21,7 @@ ORDER_FEED_SCHEMA = (
     "delivered_on TIMESTAMP, datetime_order_placed TIMESTAMP, "
     "batch_label STRING, landed_at TIMESTAMP"
 )
+CUSTOMER_REMOVALS_SCHEMA = "id BIGINT, removed_at TIMESTAMP, batch_label STRING, landed_at TIMESTAMP"
 BATCH_CALENDAR_SCHEMA = "batch_label STRING, cutoff_at TIMESTAMP"
 EXPECTATION_SUITES_SCHEMA = (
     "suite STRING, layer STRING, expectation_type STRING, column_name STRING, notes STRING"
@@ -42,6 +43,7 @@ class Feeds:
     order_feed: str
     batch_calendar: str
     expectation_suites: str
+    customer_removals: str
 
     @classmethod
     def in_folder(cls, folder: str) -> "Feeds":
@@ -51,6 +53,7 @@ class Feeds:
             order_feed=f"{folder}/order_feed.parquet",
             batch_calendar=f"{folder}/batch_calendar.parquet",
             expectation_suites=f"{folder}/expectation_suites.parquet",
+            customer_removals=f"{folder}/customer_removals.parquet",
         )
 
     def customers(self, spark: SparkSession) -> DataFrame:
@@ -59,6 +62,9 @@ class Feeds:
     def orders(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ORDER_FEED_SCHEMA).parquet(self.order_feed)
 
+    def removals(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(CUSTOMER_REMOVALS_SCHEMA).parquet(self.customer_removals)
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(BATCH_CALENDAR_SCHEMA).parquet(self.batch_calendar)
 

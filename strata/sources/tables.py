@@ -168,12 +168,17 @@ class Warehouse:
                 continue
         return max(found, key=lambda state: state.get("version", -1))
 
-    def switch(self, changes: list[Change]) -> None:
-        """Make the written slots current, all at once."""
+    def marks(self) -> dict[str, int]:
+        """Progress that writers stored together with their changes."""
+        return self._state().get("marks", {})
+
+    def switch(self, changes: list[Change], marks: dict[str, int] | None = None) -> None:
+        """Make the written slots current and store ``marks``, all at once."""
         state = self._state()
         for change in changes:
             slots = {} if change.whole else state["tables"].get(change.spec.name, {})
             state["tables"][change.spec.name] = {**slots, **change.slots}
+        state["marks"] = {**state.get("marks", {}), **(marks or {})}
         state["version"] += 1
         fs.write_text(self.spark, f"{self.root}/current-{'ab'[state['version'] % 2]}.json", json.dumps(state))
         for change in changes:

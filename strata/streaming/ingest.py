@@ -1,9 +1,7 @@
 """Ingest feed files as they land, with progress kept across restarts.
 
-* :func:`ingest_orders` appends landed order files to the bronze orders
-  table (Parquet, partitioned by batch label) through the file sink, whose
-  commit log makes each file land exactly once however often the stream
-  is stopped and restarted.
+* :func:`ingest_orders` adds landed order files to the warehouse's bronze
+  orders, each exactly once however often the stream is stopped and restarted.
 * :func:`fold_customers` folds landed customer files into the SCD2
   dimension from ``foreachBatch``.  The fold is idempotent - folding rows
   the dimension already holds changes nothing - so a micro-batch replayed
@@ -33,22 +31,26 @@ def _landed(spark: SparkSession, schema: str, landing: str, files_per_trigger: i
             .parquet(landing))
 
 
-def ingest_orders(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                  files_per_trigger: int = 1) -> None:
-    """Append every not yet ingested order file under ``landing`` to the bronze table."""
-    rows = _landed(spark, ORDER_FEED_SCHEMA, landing, files_per_trigger).select(
-        *ORDER_COLUMNS, F.current_timestamp().alias("etl_inserted"),
-        F.col("batch_label").alias("partition"))
-    query = (rows.writeStream.format("parquet").partitionBy("partition")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(table_path))
-    query.awaitTermination()
+def ingest_orders(wh: Warehouse, landing: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Add every not yet ingested order file under ``landing`` to the warehouse's orders.
 
+    The warehouse stores the number of the last micro-batch together with its rows, so
+    one that runs again after a stop adds nothing.  Numbers belong to ``checkpoint``:
+    another stream needs another folder.
+    """
+    def add(rows: DataFrame, number: int) -> None:
+        if wh.marks().get(checkpoint, -1) >= number:
+            return
+        new = publish.stamp(rows, F.col("batch_label")).select(*ORDERS.column_names).persist()
+        labels = [r[0] for r in new.select("partition").distinct().collect()]
+        batches = wh.table(ORDERS).where(F.col("partition").isin(labels)).unionByName(new)
+        wh.switch([publish.write_batches(wh, ORDERS, batches)], {checkpoint: number})
+        new.unpersist()
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The bronze orders the stream committed (read through the sink's log)."""
-    # With a schema, batch labels that look like dates stay strings.
-    return spark.read.schema(ORDERS.ddl_columns).parquet(table_path)
+    query = (_landed(wh.spark, ORDER_FEED_SCHEMA, landing, files_per_trigger)
+             .writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def fold_customers(wh: Warehouse, landing: str, checkpoint: str, files_per_trigger: int = 1) -> None:

@@ -33,7 +33,7 @@ def duck_rows(sql: str, folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("customer_feed", "order_feed", "batch_calendar", "expectation_suites"):
+    for name in ("customer_feed", "order_feed", "batch_calendar", "expectation_suites", "customer_removals"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     cols = rel.columns

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from strata.operators.quality import checks_from_suites
 from strata.plans import reference_sql
 from strata.plans import warehouse_queries as wq
-from strata.plans import upkeep
 from strata.plans.pipeline import BatchJob, replay
 from strata.plans.sales import sales_layers
 from strata.session import new_database_name, new_run_dir
@@ -23,7 +22,7 @@ LAST_LABEL = "2024-04-01-02-00-00"  # includes an incident batch that fails bron
 def small_folder(root, tmp_path_factory):
     out = tmp_path_factory.mktemp("first-batches")
     con = duckdb.connect()
-    for name in ("customer_feed", "order_feed", "batch_calendar"):
+    for name in ("customer_feed", "order_feed", "batch_calendar", "customer_removals"):
         con.execute(f"COPY (SELECT * FROM read_parquet('{root}/sf0.001/{name}.parquet') "
                     f"WHERE batch_label <= '{LAST_LABEL}') TO '{out}/{name}.parquet' (FORMAT parquet)")
     con.execute(f"COPY (SELECT * FROM read_parquet('{root}/sf0.001/expectation_suites.parquet')) "
@@ -103,6 +102,14 @@ def test_backfill_leaves_tables_unchanged(spark, replayed, small_folder):
     assert_same_rows(wq._mart(wh), reference_sql("gold_load"), small_folder)
 
 
+def test_layers_are_dropped_and_created_alone(spark, small_folder):
+    rows = wq.layer_tables(spark, small_folder).collect()
+    assert [(r.layer, r.object_name) for r in rows] == [
+        ("bronze", "customer"), ("bronze", "orders"), ("silver", "dim_customer"), ("silver", "fct_orders"),
+        ("gold", "sales_mart"), ("serving", "sales_mart")]
+    assert all(r.dropped and r.others_kept and r.rows_before == r.rows_after > 0 for r in rows)
+
+
 @pytest.mark.parametrize("name", ["resume_replay", "replace_partition", "upsert", "rebuild_silver", "item_sales_job",
                                   "repair_failed_batches", "roll_back_batches"])
 def test_warehouse_job(spark, small_folder, name):
