@@ -103,7 +103,8 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
     if chosen.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = np.stack(chosen.embedding).astype(np.float64)
+    # Equal vectors would give equal centroids, all but one with an empty list.
+    sample = np.unique(np.stack(chosen.embedding).astype(np.float64), axis=0)
     lists = lists or min(4096, len(sample), max(1, round(math.sqrt(vectors.count()) / 4)))
     centroids = fit_centroids(sample, lists)
     probes = needed_probes(sample, centroids, k, recall)
@@ -124,8 +125,6 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     stored = spark.read.parquet(f"{folder}/lists")
     parts = F.broadcast(stored.groupBy("list").agg(F.ceil(F.count("*") / LIST_PART).alias("parts")))
     dealt = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    asked = (queries.withColumn("list", F.explode(assign(probes)("embedding"))).join(parts, "list")
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -146,9 +145,22 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
         return pd.DataFrame({"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
                              "vec_id": np.concatenate([f[1] for f in found]),
                              "score": np.concatenate([f[2] for f in found])})
-    results = (dealt.select("list", "part", "vec_id", "embedding").groupBy("list", "part")
-               .cogroup(asked.select("list", "part", "vec_id", "embedding").groupBy("list", "part"))
-               .applyInPandas(search, RESULT))
+
+    def search_lists(asks: DataFrame) -> DataFrame:
+        asked = asks.join(parts, "list").withColumn(
+            "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        return (dealt.select("list", "part", "vec_id", "embedding").groupBy("list", "part")
+                .cogroup(asked.select("list", "part", "vec_id", "embedding").groupBy("list", "part"))
+                .applyInPandas(search, RESULT))
+    search_lists(queries.withColumn("list", F.explode(assign(probes)("embedding")))).write.parquet(f"{folder}/found")
+    results = spark.read.parquet(f"{folder}/found")
+    enough = results.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(enough, "vec_id", "left_anti")
+    if not short.isEmpty():
+        # Their lists hold too few vectors, so they search all lists.
+        everywhere = short.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(len(centroids) - 1))))
+        results = (results.join(enough.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi")
+                   .unionByName(search_lists(everywhere)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

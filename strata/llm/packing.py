@@ -26,13 +26,18 @@ from pyspark.sql import functions as F
 from strata.session import new_run_dir
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, block long, number long"
 
 
 def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from the text of a rank file."""
+    """A byte-level BPE tokenizer from the text of a rank file; ``END_OF_TEXT`` has the id after all ranks."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> array:
+    return array("I", tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text))
 
 
 def tokenized_pieces(docs: DataFrame, rank_file: str, capacity: int, keep_ids: bool = False) -> DataFrame:
@@ -50,7 +55,7 @@ def tokenized_pieces(docs: DataFrame, rank_file: str, capacity: int, keep_ids: b
         for frame in frames:
             rows = []
             for doc, text in zip(frame.doc_id, frame.text):
-                ids = array("I", tokenizer.encode_ordinary(text or ""))
+                ids = token_ids(tokenizer, text or "")
                 ids.append(0)
                 start = 0
                 for k, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):

@@ -123,11 +123,13 @@ class Shard:
             if k == 0:
                 rows = np.repeat(np.arange(len(at)), self.counts[term])
                 begins = self.postings[ranges(self.heads[term], self.counts[term])] - offset[rows]
+                keep = (begins >= -slop) & (begins + phrases.shape[1] <= self.size + slop)
             else:
-                wanted = term[rows] * (2 * self.size) + np.maximum(begins + offset[rows], 0)
-                near = np.minimum(np.searchsorted(self.keys, wanted - slop), self.size - 1)
-                keep = np.abs(self.keys[near] - wanted) <= slop
-                rows, begins = rows[keep], begins[keep]
+                own = term[rows] * (2 * self.size)
+                wanted = own + begins + offset[rows]
+                near = np.minimum(np.searchsorted(self.keys, np.maximum(wanted - slop, own)), self.size - 1)
+                keep = (np.abs(self.keys[near] - wanted) <= slop) & (self.keys[near] < own + self.size)
+            rows, begins = rows[keep], begins[keep]
         begins = np.clip(begins, 0, self.size - 1)
         last = np.minimum(begins + phrases.shape[1], self.size) - 1
         inside = self.document(begins) == self.document(last)

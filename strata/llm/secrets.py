@@ -69,11 +69,14 @@ class RandomnessModel:
 
     def score(self, value: Column) -> Column:
         ratios = F.array(*map(F.lit, self.ratios))
+        codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.position(c, F.lit(ALPHABET)))
 
-        def code(i: Column) -> Column:
-            return F.position(F.substring(value, i, 1), F.lit(ALPHABET))
-        return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-                           lambda total, i: total + F.get(ratios, code(i) * _WIDTH + code(i + 1)))
+        # The state carries the character before, so a run is read once.
+        def add(state: Column, code: Column) -> Column:
+            ratio = F.coalesce(F.get(ratios, state["before"] * _WIDTH + code), F.lit(0.0))
+            return F.struct((state["total"] + ratio).alias("total"), code.alias("before"))
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("before"))
+        return F.aggregate(codes, start, add, lambda state: state["total"])
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
@@ -114,16 +117,16 @@ def fit(samples: DataFrame, threshold: float = 0.0, smoothing: float = 0.5) -> R
                             for a in range(_WIDTH) for b in range(_WIDTH)], threshold)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Add ``known`` and ``secrets`` (known and random ones), sorted arrays of SPAN.
+def find_secrets(docs: DataFrame, model: RandomnessModel, known: str = "known", secrets: str = "secrets") -> DataFrame:
+    """Add the columns ``known`` and ``secrets`` (known and random ones), sorted arrays of SPAN.
 
     Null and empty texts have none.  All other columns of ``docs`` stay; columns
     of these two names are replaced.
     """
-    spans = docs.withColumn("known", known_secrets(F.coalesce("text", F.lit(""))))
-    random = F.filter(candidates(F.coalesce("text", F.lit("")), F.col("known")),
+    spans = docs.withColumn(known, known_secrets(F.coalesce("text", F.lit(""))))
+    random = F.filter(candidates(F.coalesce("text", F.lit("")), F.col(known)),
                       lambda c: model.score(c["value"]) > model.threshold)
-    return spans.withColumn("secrets", F.array_sort(F.concat("known", random)))
+    return spans.withColumn(secrets, F.array_sort(F.concat(known, random)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

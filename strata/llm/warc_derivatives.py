@@ -11,15 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 #: What holds no text of the page, and the tags that end a line.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<!doctype[^>]*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(!--|!doctype|(?:script|style|noscript|template)\b)", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|nav|article|section|header|footer|title|"
                     r"blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 
 
+def visible(page: str) -> str:
+    """The page with a space for each comment, script and the like; unclosed ones stay."""
+    kept, at, unclosed = [], 0, set()
+    for opening in _HIDDEN.finditer(page):
+        name = opening[1].lower()
+        if opening.start() < at or name in unclosed:
+            continue
+        end = {"!--": "-->", "!doctype": ">"}.get(name, rf"</{name}\s*>")
+        closing = re.compile(end, re.I).search(page, opening.end())
+        if closing:
+            kept += page[at:opening.start()], " "
+            at = closing.end()
+        else:
+            unclosed.add(name)  # so no search is repeated
+    return "".join([*kept, page[at:]])
+
+
 def plain_text(page: str | None) -> str:
     """Visible text of an HTML page, a line for each block; white space is collapsed."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page or ""))))
+    text = visible(page or "")
+    # No tag begins after the last bracket that could end one.
+    tags = text.rfind(">") + 1
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", text[:tags])) + text[tags:])
     return "\n".join(line for raw in text.split("\n") if (line := " ".join(raw.split())))
 
 
