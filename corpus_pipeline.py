@@ -38,8 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials and random strings in the texts with a mark."""
     model = secrets.fit(secrets.labelled_samples(docs))
-    found = secrets.find_secrets(docs, model)
-    return found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets"))).select(docs.columns)
+    # Longer than any column of the documents, so these names clash with none.
+    known, spans = (f"{max(docs.columns, key=len)}_{name}" for name in ("known", "secrets"))
+    found = secrets.find_secrets(docs, model, known, spans)
+    return found.withColumn("text", secrets.redact(F.col("text"), F.col(spans))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
