@@ -27,7 +27,7 @@ BREAKS = bytes([*b".,;:!?", *range(0x0A, 0x0E)])
 #: Marks the zero byte, which may be part of a word; it never occurs in UTF-8.
 ZERO = 0xFF
 #: Words that a task joins and counts at once.
-HELD = 4_000_000
+HELD = 2_000_000
 #: Size of the bit table of frequent phrases (16 MB), a power of two.
 FILTER_BITS = 1 << 27
 
