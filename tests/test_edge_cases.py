@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.dimension import (DIMENSION_COLUMNS, ConflictingVersions, check_source_versions,
-                                         dimension_from_scratch, fold, scd2_dimension)
+                                         fold, rebuilt_dimension, scd2_dimension)
 from strata.operators.quality import Check, InvalidData, evaluate
 from strata.session import new_database_name, new_run_dir
 from strata.sources import publish
@@ -57,26 +57,26 @@ def _orders(spark, ids, label):
 
 def test_partition_shrinks_then_empties_others_untouched(spark, warehouse):
     wh = warehouse.create([ORDERS])
-    publish.replace_partition(wh, ORDERS, _orders(spark, ["a", "b", "c"], "L1"), {"partition": "L1"})
-    publish.replace_partition(wh, ORDERS, _orders(spark, ["x"], "L2"), {"partition": "L2"})
-    publish.replace_partition(wh, ORDERS, _orders(spark, ["a"], "L1"), {"partition": "L1"})
+    publish.replace_partition(wh, ORDERS, _orders(spark, ["a", "b", "c"], "L1"), "L1")
+    publish.replace_partition(wh, ORDERS, _orders(spark, ["x"], "L2"), "L2")
+    publish.replace_partition(wh, ORDERS, _orders(spark, ["a"], "L1"), "L1")
     assert sorted((r.order_id, r.partition) for r in wh.table(ORDERS).collect()) == [("a", "L1"), ("x", "L2")]
-    publish.replace_partition(wh, ORDERS, _orders(spark, [], "L1"), {"partition": "L1"})
+    publish.replace_partition(wh, ORDERS, _orders(spark, [], "L1"), "L1")
     assert sorted((r.order_id, r.partition) for r in wh.table(ORDERS).collect()) == [("x", "L2")]
 
 
 def test_failed_write_leaves_rows_readable(spark, warehouse):
     wh = warehouse.create([ORDERS])
-    publish.replace_partition(wh, ORDERS, _orders(spark, ["a", "b"], "L1"), {"partition": "L1"})
+    publish.replace_partition(wh, ORDERS, _orders(spark, ["a", "b"], "L1"), "L1")
     bad = _orders(spark, ["c"], "L1").withColumn(
         "order_id", F.when(F.col("order_id") == "c", F.raise_error(F.lit("disk gone"))).otherwise("order_id"))
     with pytest.raises(Exception):
-        publish.replace_partition(wh, ORDERS, bad, {"partition": "L1"}, rows=1)
+        publish.replace_partition(wh, ORDERS, bad, "L1", 1)
     assert sorted(r.order_id for r in wh.table(ORDERS).collect()) == ["a", "b"]
 
 
 KEYED = TableSpec("keyed", "silver", "k1 STRING, k2 BIGINT, v STRING", keys=("k1", "k2"),
-                  mode=UPSERT, partition_by=())
+                  mode=UPSERT, bucket_by="k1")
 
 
 def test_upsert_composite_key_duplicates_and_nulls(spark, warehouse):
@@ -117,7 +117,10 @@ def test_fold_matches_full_build_with_late_and_same_time_rows(spark):
           (None, "n", "n", "S0", T, t1, "L2", T), (3, "c", "z", "S6", T, None, "L2", T)]
     feed1 = spark.createDataFrame(b1, FEED)
     feed = spark.createDataFrame(b1 + b2, FEED)
-    folded = fold(dimension_from_scratch(feed1), spark.createDataFrame(b2, FEED)).dimension.select(*DIMENSION_COLUMNS)
+    stored = rebuilt_dimension(feed1)
+    changes = fold(stored, spark.createDataFrame(b2, FEED))
+    kept = stored.join(changes, "customer_surrogate_id", "left_anti")
+    folded = kept.select(*DIMENSION_COLUMNS).unionByName(changes.select(*DIMENSION_COLUMNS))
     expected = scd2_dimension(feed)
     assert folded.exceptAll(expected).count() == 0 and expected.exceptAll(folded).count() == 0
     current = {(r.id, r.state_id) for r in expected.where("current").collect()}
