@@ -8,12 +8,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.text import mix
 
 PACKED = "part int, kind int, docs binary, keys binary, extra binary"
 
 
+#: Bytes of text for each part of a table, so that a part fits in a task at every size.
+PART_BYTES = 64 << 20
+
+
+def part_count(docs: DataFrame) -> int:
+    """Parts for tables of keys from the documents' texts: in proportion to them, at least the session's."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress integers by the bytes of their differences."""
     steps = np.diff(numbers.astype(np.int64), prepend=0)

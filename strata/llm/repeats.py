@@ -3,8 +3,8 @@
 A window is a string of ``length`` bytes.  Each window is named by the smallest
 hash of the 16-byte strings in it, so equal windows have equal names, and runs of
 windows with one name form segments.  Only segments whose name occurs in several
-documents go on: their distinct contents are dealt out by name, and each task
-builds the transform of its contents.  A name with many contents is dealt out in
+documents go on: they are dealt out by name, and each task builds the transform
+of their distinct contents.  A name with many contents is dealt out in
 blocks, whose windows are then compared by hash.  Starting from the interval of all suffixes,
 backward extension splits intervals breadth first, which finds common prefixes by
 increasing length; it stops at ``length``, when suffixes that are still together
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.packed import PACKED, deal, pack, packed_rows, unpack
+from strata.llm.packed import PACKED, deal, pack, packed_rows, part_count, unpack
 from strata.llm.simhash import xxh64
 from strata.llm.text import Chunk, chunks, mix, ranges, text_bytes
 from strata.session import new_run_dir
@@ -30,8 +30,9 @@ from strata.session import new_run_dir
 ANCHOR = 16
 NAME_BITS = 40
 _FLUSH = 2_000_000
-#: Bytes of segments that a task transforms at once.
-TRANSFORM_BYTES = 4 << 20
+#: Bytes of text read, and of segments transformed, at once: few enough for the processor's cache.
+CHUNK_BYTES = 1 << 18
+TRANSFORM_BYTES = 1 << 20
 #: A name with more bytes of segments is dealt out in blocks of about this size.
 BLOCK_BYTES = 1 << 18
 
@@ -64,7 +65,7 @@ def shared_names(docs: DataFrame, length: int, parts: int) -> DataFrame:
     """Names that occur in at least two documents, packed by part."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for chunk in chunks(batches, 2 << 20):
+        for chunk in chunks(batches, CHUNK_BYTES):
             names, text, _, _ = segments(chunk, length)
             order = np.lexsort((text, names))
             names, text = names[order], text[order]
@@ -100,7 +101,7 @@ def shared_segments(docs: DataFrame, names: DataFrame, length: int, parts: int)
             both = np.concatenate(held, axis=1)
             both = both[:, np.argsort(both[0], kind="stable")]
             return packed_rows(both[0], both[1], parts, 1, pack(np.concatenate(ids)))
-        for chunk in chunks(batches, 2 << 20):
+        for chunk in chunks(batches, CHUNK_BYTES):
             found, text, _, _ = segments(chunk, length)
             number = np.arange(len(text)) - np.searchsorted(text, text)
             held.append(np.stack([found, ((text + size) << 32) | number]))
@@ -133,7 +134,7 @@ def shared_segments(docs: DataFrame, names: DataFrame, length: int, parts: int)
 def segment_contents(docs: DataFrame, length: int) -> DataFrame:
     """Cut the segments numbered in ``segments`` out of (doc_id, text, segments)."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 2 << 20):
+        for chunk in chunks(batches, CHUNK_BYTES):
             names, text, begins, ends = segments(chunk, length)
             first = np.searchsorted(text, np.arange(len(chunk.ids)))
             wanted = chunk.rows.column(2)
@@ -151,68 +152,72 @@ def segment_contents(docs: DataFrame, length: int) -> DataFrame:
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes sorted by at least their first ``depth`` symbols, by doubling ranks."""
-    ranks, reach = symbols.astype(np.int64), 1
+    """Suffixes sorted by at least their first ``depth`` symbols (0 to 256), by doubling ranks."""
+    size, reach = len(symbols), 7
+    padded = np.concatenate([symbols, np.zeros(reach, np.int64)])
+    keys = np.zeros(size, np.int64)
+    for at in range(reach):
+        keys = keys << 9 | padded[at:at + size]
     while True:
-        after = np.zeros_like(ranks)
-        after[:len(ranks) - reach] = ranks[reach:] + 1
-        keys = ranks * (int(ranks.max()) + 2) + after
-        order = np.argsort(keys, kind="stable")
-        reach *= 2
+        order = np.argsort(keys)
         if reach >= depth:
             return order
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) != 0)
+        ranks = np.empty(size, np.int64)
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) != 0) + 1
+        keys = ranks << 32
+        keys[:size - reach] |= ranks[reach:]
+        reach *= 2
 
 
 def common_prefix_classes(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(suffixes in order, class of each): suffixes in one class share ``length`` symbols."""
     order = suffix_order(symbols, length)
-    transform = symbols[order - 1]
+    transform = symbols[order - 1].astype(np.int16)
     back = np.argsort(transform, kind="stable")  # row j extends row back[j] by one symbol to the left
     changes = np.r_[True, np.diff(transform[back]) != 0]
-    interval = np.zeros(len(order), np.int64)
+    interval = np.zeros(len(order), np.int32)
     for _ in range(length):
         # Two neighbours stay in one interval if they begin with the same symbol
         # and what follows it was in one interval.
         from_one = interval[back]
-        split = changes | np.r_[True, from_one[1:] != from_one[:-1]]
-        finer = np.cumsum(split) - 1
+        split = changes.copy()
+        split[1:] |= from_one[1:] != from_one[:-1]
+        finer = np.cumsum(split, dtype=np.int32) - np.int32(1)
         if finer[-1] == interval[-1]:
             break
         interval = finer
     return order, interval
 
 
-def joined(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def joined(sizes: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes of all contents with a gap after each, starts, first byte and row of each window)."""
-    sizes = rows.bytes.map(len).to_numpy(np.int64)
     starts = np.cumsum(sizes + 1) - sizes - 1
     symbols = np.zeros(int((sizes + 1).sum()), np.int64)
-    symbols[ranges(starts, sizes)] = np.frombuffer(b"".join(rows.bytes), np.uint8).astype(np.int64) + 1
-    return symbols, starts, ranges(starts, sizes - length + 1), np.repeat(np.arange(len(rows)), sizes - length + 1)
+    symbols[ranges(starts, sizes)] = data.astype(np.int64) + 1
+    return symbols, starts, ranges(starts, sizes - length + 1), np.repeat(np.arange(len(sizes)), sizes - length + 1)
 
 
-def least_documents(rows: pd.DataFrame, symbols: np.ndarray, windows: np.ndarray, owner: np.ndarray,
+def least_documents(first: np.ndarray, symbols: np.ndarray, windows: np.ndarray, owner: np.ndarray,
                     length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest document that has each window, and one window of each distinct content."""
+    """The smallest document that has each window, given that of each content, and one
+    window of each distinct kind."""
     order, interval = common_prefix_classes(symbols, length)
     # Only suffixes with a whole window inside their content count.
-    first = np.full(len(symbols), np.iinfo(np.int64).max)
-    first[windows] = rows["first"].to_numpy()[owner]
+    document = np.full(len(symbols), np.iinfo(np.int64).max)
+    document[windows] = first[owner]
     of_suffix = np.empty(len(symbols), np.int64)
     of_suffix[order] = interval
-    least = np.minimum.reduceat(first[order], np.flatnonzero(np.diff(interval, prepend=-1)))
+    least = np.minimum.reduceat(document[order], np.flatnonzero(np.diff(interval, prepend=-1)))
     return least[of_suffix[windows]], np.unique(of_suffix[windows], return_index=True)[1]
 
 
-def runs_of(rows: pd.DataFrame, least: np.ndarray, starts: np.ndarray, windows: np.ndarray, owner: np.ndarray,
-            length: int) -> pd.DataFrame:
-    """Join neighbouring windows with the same smallest document."""
+def runs_of(least: np.ndarray, starts: np.ndarray, windows: np.ndarray, owner: np.ndarray,
+            length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(content, from, to, first): neighbouring windows with the same smallest document, joined."""
     runs = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])])
     stops = np.r_[runs[1:], len(least)]
     base = starts[owner[runs]]
-    return pd.DataFrame({"content": rows.content.to_numpy()[owner[runs]], "from": windows[runs] - base,
-                         "to": windows[stops - 1] - base + length, "first": least[runs]})
+    return owner[runs], windows[runs] - base, windows[stops - 1] - base + length, least[runs]
 
 
 def window_hashes(symbols: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
@@ -227,25 +232,30 @@ def name_blocks(segments: DataFrame) -> DataFrame:
 
 
 def first_in_blocks(spark: SparkSession, contents: DataFrame, length: int, folder: str) -> DataFrame:
-    """``first_documents`` for contents with a ``block``, of names too large for one task.
+    """For each distinct content (name, block, content, bytes, first: its smallest doc_id) of
+    names too large for one task: runs of windows and the smallest document that has them.
 
     Each block reports its distinct windows once, so a window that is everywhere
     makes one row a block; the smallest document of all blocks then goes back to them.
     """
-    contents.write.parquet(f"{folder}/blocks")
+    contents.write.option("compression", "zstd").parquet(f"{folder}/blocks")
     contents = spark.read.parquet(f"{folder}/blocks")
 
+    def together(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        return joined(rows.bytes.map(len).to_numpy(np.int64), np.frombuffer(b"".join(rows.bytes), np.uint8), length)
+
     def report(rows: pd.DataFrame) -> pd.DataFrame:
-        symbols, _, windows, owner = joined(rows, length)
-        least, distinct = least_documents(rows, symbols, windows, owner, length)
+        symbols, _, windows, owner = together(rows)
+        least, distinct = least_documents(rows["first"].to_numpy(), symbols, windows, owner, length)
         return pd.DataFrame({"name": rows.name.iloc[0], "block": rows.block.iloc[0],
                              "window": window_hashes(symbols, windows[distinct], length), "first": least[distinct]})
 
     def judge(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        symbols, starts, windows, owner = joined(rows, length)
+        symbols, starts, windows, owner = together(rows)
         known = known.sort_values("window")
         at = np.searchsorted(known.window.to_numpy(), window_hashes(symbols, windows, length))
-        return runs_of(rows, known["first"].to_numpy()[at], starts, windows, owner, length)
+        row, begin, end, first = runs_of(known["first"].to_numpy()[at], starts, windows, owner, length)
+        return pd.DataFrame({"content": rows.content.to_numpy()[row], "from": begin, "to": end, "first": first})
     (contents.groupBy("name", "block").applyInPandas(report, "name long, block int, window long, first long")
      .write.parquet(f"{folder}/windows"))
     windows = spark.read.parquet(f"{folder}/windows")
@@ -254,30 +264,46 @@ def first_in_blocks(spark: SparkSession, contents: DataFrame, length: int, folde
             .applyInPandas(judge, "content long, from int, to int, first long"))
 
 
-def first_documents(contents: DataFrame, length: int) -> DataFrame:
-    """For each distinct content (name, content, bytes, first: its smallest doc_id), runs of
-    windows (start, stop) and the smallest document that has them."""
-    def judge(held: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(held)
-        symbols, starts, windows, owner = joined(rows, length)
-        least, _ = least_documents(rows, symbols, windows, owner, length)
-        return runs_of(rows, least, starts, windows, owner, length)
+def repeated_spans(segments: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, stop): where windows of the segments also begin in a smaller document.
 
-    def judged(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in frames:
-            held.append(frame)
-            size += int(frame.bytes.map(len).sum())
-            if size > TRANSFORM_BYTES:
-                rows = pd.concat(held)
-                last = rows.name == rows.name.iloc[-1]
-                if not last.all():
-                    yield judge([rows[~last]])
-                held, size = [rows[last]], int(rows.bytes[last].map(len).sum())
-        if held:
+    All segments with one name meet in one task, so none may have more than ``BLOCK_BYTES``.
+    """
+    def judge(rows: pa.Table) -> pa.RecordBatch:
+        docs, start, content = (rows.column(name).to_numpy() for name in ("doc_id", "start", "content"))
+        _, index, of_row = np.unique(content, return_index=True, return_inverse=True)
+        first = np.full(len(index), np.iinfo(np.int64).max)
+        np.minimum.at(first, of_row, docs)
+        data, offsets = text_bytes(rows.column("bytes").take(pa.array(index)).combine_chunks())
+        symbols, starts, windows, owner = joined(np.diff(offsets), data, length)
+        least, _ = least_documents(first, symbols, windows, owner, length)
+        run_owner, begin, end, least = runs_of(least, starts, windows, owner, length)
+        # Every segment takes the runs of its content.
+        runs = np.bincount(run_owner, minlength=len(index))
+        row = np.repeat(np.arange(len(docs)), runs[of_row])
+        run = ranges((np.cumsum(runs) - runs)[of_row], runs[of_row])
+        later = least[run] < docs[row]
+        row, run = row[later], run[later]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(docs[row]), pa.array(start[row] + begin[run]), pa.array(start[row] + end[run])],
+            ["doc_id", "start", "stop"])
+
+    def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            if held.column("bytes").nbytes > TRANSFORM_BYTES:
+                names = held.column("name").to_numpy()
+                last = int(np.searchsorted(names, names[-1]))
+                if last:
+                    yield judge(held.slice(0, last))
+                    held = held.slice(last)
+        if held is not None and held.num_rows:
             yield judge(held)
-    return (contents.repartition("name").sortWithinPartitions("name")
-            .mapInPandas(judged, "content long, from int, to int, first long"))
+    return (segments.select("name", "content", "doc_id", "start", "bytes")
+            .repartition("name").sortWithinPartitions("name")
+            .mapInArrow(judged, "doc_id long, start long, stop long"))
 
 
 def cut_spans(docs: DataFrame) -> DataFrame:
@@ -316,24 +342,25 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
     n_removed, n_spans (removed runs) and kept, the remaining bytes.
     """
     docs = docs.select("doc_id", "text")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = part_count(docs)
     folder = new_run_dir(spark, "repeats")
     shared_names(docs, length, parts).write.parquet(f"{folder}/names")
     numbers = (shared_segments(docs, spark.read.parquet(f"{folder}/names"), length, parts)
                .groupBy("doc_id").agg(F.collect_list("segment").alias("segments")))
-    segment_contents(docs.join(numbers, "doc_id"), length).write.parquet(f"{folder}/segments")
+    (segment_contents(docs.join(numbers, "doc_id"), length)
+     .write.option("compression", "zstd").parquet(f"{folder}/segments"))
     found = spark.read.parquet(f"{folder}/segments")
     name_blocks(found).write.parquet(f"{folder}/large")
-    large = F.broadcast(spark.read.parquet(f"{folder}/large"))
-
-    def distinct(rows: DataFrame, *names: str) -> DataFrame:
-        return rows.groupBy("name", "content", *names).agg(F.min("doc_id").alias("first"), F.first("bytes").alias("bytes"))
-    first_documents(distinct(found.join(large, "name", "left_anti")), length).write.parquet(f"{folder}/first")
+    large = spark.read.parquet(f"{folder}/large")
+    repeated_spans(found.join(large, "name", "left_anti"), length).write.parquet(f"{folder}/spans")
     if not large.isEmpty():
-        dealt = found.join(large, "name").withColumn("block", F.expr("pmod(content, blocks)").cast("int"))
-        first_in_blocks(spark, distinct(dealt, "block"), length, folder).write.mode("append").parquet(f"{folder}/first")
-    spans = (found.select("doc_id", "start", "content").join(spark.read.parquet(f"{folder}/first"), "content")
-             .where("first < doc_id").groupBy("doc_id")
-             .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("start"),
-                                          (F.col("start") + F.col("to")).alias("stop"))).alias("spans")))
+        dealt = (found.join(large, "name").withColumn("block", F.expr("pmod(content, blocks)").cast("int"))
+                 .groupBy("name", "content", "block")
+                 .agg(F.min("doc_id").alias("first"), F.first("bytes").alias("bytes")))
+        first = first_in_blocks(spark, dealt, length, folder)
+        (found.join(large, "name", "left_semi").join(first, "content").where("first < doc_id")
+         .select("doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"))
+         .write.mode("append").parquet(f"{folder}/spans"))
+    spans = (spark.read.parquet(f"{folder}/spans").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return cut_spans(docs.join(spans, "doc_id", "left"))

@@ -42,8 +42,8 @@ class Words:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A string column's bytes and offsets; a null counts as an empty text."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """A string or binary column's bytes and offsets; a null counts as empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, bounds, data = column.buffers()
     offsets = np.frombuffer(bounds, np.int64)[column.offset:column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
