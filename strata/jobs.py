@@ -42,6 +42,7 @@ FEED_JOBS: dict[str, Job] = {
     "check_unique": oq.check_unique,
     "run_suites": qq.run_suites,
     "quality_gate": qq.quality_gate,
+    "suite_candidates": qq.suite_candidates,
     "mart_restatement": aq.mart_restatement,
     "dimension_corrections": aq.dimension_corrections,
     "customer_churn_by_state": aq.customer_churn_by_state,

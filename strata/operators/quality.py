@@ -105,6 +105,38 @@ def run_checks(datasets: dict[str, DataFrame], checks: list[Check],
     return reduce(DataFrame.unionByName, parts)
 
 
+def candidate_checks(dataset: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Both checks on every column, made on each batch by itself and summed over batches.
+
+    Returns dataset, column_name, check, row_count, unexpected_count and
+    failed_batches, the labels with unexpected rows.  Rows become (column, value)
+    pairs counted before they are shuffled, so all checks take one scan, and a
+    value that most rows share costs one row a task.  Columns of an empty dataset
+    have zeros.
+    """
+    # Exact for numbers, strings and timestamps: unequal values have unequal strings.
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in columns]))
+    values = (rows.select("batch_label", pairs.alias("pair")).groupBy("batch_label", "pair.column_name", "pair.value")
+              .agg(F.count("*").alias("n")))
+    missing, repeated = F.col("value").isNull(), F.col("value").isNotNull() & (F.col("n") > 1)
+    batches = values.groupBy("batch_label", "column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("not_null"),
+        F.sum(F.when(repeated, F.col("n")).otherwise(0)).alias("unique"))
+    results = (batches.unpivot(["batch_label", "column_name", "row_count"], list(CHECK_TYPES), "check", "unexpected")
+               .groupBy("column_name", "check")
+               .agg(F.sum("row_count").alias("row_count"), F.sum("unexpected").alias("unexpected_count"),
+                    F.sort_array(F.collect_list(F.when(F.col("unexpected") > 0, F.col("batch_label"))))
+                    .alias("failed_batches")))
+    tried = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name")).select(
+        "column_name", F.explode(F.array(*map(F.lit, CHECK_TYPES))).alias("check"))
+    zero = F.lit(0).cast("long")
+    return tried.join(results, ["column_name", "check"], "left").select(
+        F.lit(dataset).alias("dataset"), "column_name", "check", F.coalesce("row_count", zero).alias("row_count"),
+        F.coalesce("unexpected_count", zero).alias("unexpected_count"),
+        F.coalesce("failed_batches", F.array().cast("array<string>")).alias("failed_batches"))
+
+
 def failed_checks(results: list) -> list[str]:
     """Names of failed checks among collected result rows."""
     return sorted(f"{r.dataset}.{r.check}.{r.column_name}" for r in results if not r.success)

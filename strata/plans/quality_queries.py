@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from strata.operators import facts
 from strata.operators.dimension import DIMENSION_COLUMNS, scd2_dimension, version_history
-from strata.operators.quality import Check, checks_from_suites, evaluate
+from strata.operators.quality import Check, candidate_checks, checks_from_suites, evaluate
 from strata.session import new_database_name, new_run_dir, pin_utc
 from strata.sources import publish
-from strata.sources.feeds import CUSTOMER_ATTRIBUTES, Feeds, batch_labels
+from strata.sources.feeds import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, ORDER_COLUMNS, Feeds, batch_labels
 from strata.sources.tables import VALIDATION_RESULTS, Warehouse
 
 
@@ -128,3 +128,20 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(VALIDATION_RESULTS).groupBy(F.col("partition").alias("batch_label"), "layer").agg(
         F.bool_and("success").alias("passed"),
         F.sort_array(F.collect_list(F.when(~F.col("success"), name))).alias("failed_checks"))
+
+
+def suite_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Both checks on every bronze column over all batches, and whether a suite has them.
+
+    A configured check that never fails, or a missing one that would hold, shows
+    where the suites can change.
+    """
+    pin_utc(spark)
+    feeds = Feeds.in_folder(folder)
+    tried = (candidate_checks("customer", feeds.customers(spark), CUSTOMER_COLUMNS)
+             .unionByName(candidate_checks("orders", feeds.orders(spark), ORDER_COLUMNS)))
+    suites = feeds.suites(spark).select(
+        F.col("suite").alias("dataset"), "column_name", F.col("expectation_type").alias("check"),
+        F.lit(True).alias("configured")).distinct()
+    return (tried.join(suites, ["dataset", "column_name", "check"], "left")
+            .withColumn("configured", F.coalesce("configured", F.lit(False))))
