@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from strata.operators.quality import checks_from_suites
 from strata.plans import reference_sql
 from strata.plans import warehouse_queries as wq
-from strata.plans.pipeline import BatchJob, replay
+from strata.plans.pipeline import Batch, BatchJob, replay
 from strata.plans.sales import sales_layers
 from strata.session import new_database_name, new_run_dir
 from strata.sources.feeds import Feeds, batch_labels
+from strata.sources.publish import session_conf
 from strata.sources.tables import DIM_CUSTOMER, FCT_ORDERS, ORDERS, VALIDATION_RESULTS, Warehouse
 
 from helpers import assert_same_rows, plan_text
@@ -115,3 +116,11 @@ def test_layers_are_dropped_and_created_alone(spark, small_folder):
 def test_warehouse_job(spark, small_folder, name):
     job = getattr(wq, name)
     assert_same_rows(job(spark, small_folder), reference_sql(name), small_folder)
+
+
+def test_kept_rows_have_no_more_partitions_than_their_size_needs(spark):
+    with session_conf(spark, "spark.sql.shuffle.partitions", "50"):
+        batch = Batch("2024-01-01-02-00-00", Warehouse(spark, "unused", "unused"))
+        rows = batch.keep(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count())
+        assert rows.count() == 7 and rows.rdd.getNumPartitions() < 10
+        batch.release()
