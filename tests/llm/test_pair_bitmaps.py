@@ -4,12 +4,15 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from strata.llm import pair_bitmaps
+from strata.llm.bpe import load_tables
 
 PARTS = ["a", "b", "the", " ", " ", "  ", "\n", "\t", "\r", ";", "'s", "1", "23", "é", "ß", "\x1c", "　", "\xa0", "!",
          "..", "<|endoftext|>", "<s>", "漢", "😀", "ing", " of", "\x00"]
@@ -79,3 +82,15 @@ def test_alignment_equals_plain_counting(spark, texts, files, held, monkeypatch)
 def test_no_documents(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pair_bitmaps.align_documents(spark, docs, *files)[0].count() == 0
+
+def test_texts_are_aligned_a_few_megabytes_at_a_time(files, monkeypatch):
+    sizes, whole = [], pair_bitmaps.document_planes
+    monkeypatch.setattr(pair_bitmaps, "document_planes",
+                        lambda links, docs: sizes.append(len(links)) or whole(links, docs))
+    monkeypatch.setattr(pair_bitmaps.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    with open(files[1], "rb") as file:
+        tables = {"a": load_tables(files[0]), "b": file.read(), "known": {}}
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": ["the cat" + " the cat" * 12_500] * 60})
+    rows = [r for b in pair_bitmaps._index(SimpleNamespace(value=tables), False, [batch]) for r in b["doc_id"].to_pylist()]
+    assert [r for r in rows if r is not None] == list(range(60))
+    assert max(sizes) < sum(sizes) / 2
