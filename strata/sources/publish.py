@@ -10,8 +10,11 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from strata.sources.tables import UPSERT, Change, TableSpec, Warehouse, quote
 
@@ -40,13 +43,25 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def dynamic_overwrite(spark: SparkSession):
+    """Let writes replace only the partitions they have rows for; holds for all threads of the session."""
+    return session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few rows known to the driver, in one partition and without a Python worker."""
+    schema = StructType.fromDDL(columns)
+    data = [pa.array(values, to_arrow_type(field.dataType)) for field, values in zip(schema, zip(*rows))]
+    return spark.createDataFrame(pa.Table.from_arrays(data, schema.fieldNames())).coalesce(1)
+
+
 def _write(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Write rows, with their part, into the slots of those parts that are free."""
     first = [part for part, slot in wh.slots().get(spec.name, {}).items() if slot == "a"]
     slot = F.when(F.col(spec.part).cast("string").isin(first), "b").otherwise("a")
     table = wh.files_name(spec)
     columns = wh.spark.table(table).columns
-    with session_conf(wh.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with dynamic_overwrite(wh.spark):
         rows.withColumn("slot", slot).select(*columns).write.insertInto(table, overwrite=True)
     wh.spark.catalog.refreshTable(table)
 
@@ -78,15 +93,8 @@ def merged(wh: Warehouse, spec: TableSpec, rows: DataFrame, buckets: list[int] |
     return stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*spec.column_names))
 
 
-def write_merge(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> Change:
-    """Write the buckets that ``rows`` fall in, as they are after merging them by key.
-
-    A row replaces the stored row with the same key; other rows are added and nothing
-    is deleted.  NULL never equals NULL.  Exact copies among the rows count once; two
-    different rows with one key raise :class:`DuplicateKeys`.
-    """
-    if spec.mode != UPSERT:
-        raise ValueError(f"{spec.name} is not merged by key")
+def touched_buckets(spec: TableSpec, rows: DataFrame) -> list[int]:
+    """The buckets that rows to merge fall in; two different rows with one key raise :class:`DuplicateKeys`."""
     rows = rows.select(*spec.column_names).distinct()
     no_null = F.expr(" AND ".join(f"{quote(k)} IS NOT NULL" for k in spec.keys))
     per_key = rows.groupBy(*spec.keys, spec.bucket().alias("_bucket")).agg(F.count("*").alias("_n"))
@@ -94,9 +102,26 @@ def write_merge(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> Change:
     buckets, example = per_key.agg(F.sort_array(F.collect_set("_bucket")), F.max(clash)).first()
     if example:
         raise DuplicateKeys(f"two different rows have the key {example.asDict()}")
+    return buckets
+
+
+def write_merge(wh: Warehouse, spec: TableSpec, rows: DataFrame, buckets: list[int] | None = None) -> Change:
+    """Write the buckets that ``rows`` fall in, as they are after merging them by key.
+
+    A row replaces the stored row with the same key; other rows are added and nothing
+    is deleted.  NULL never equals NULL.  Exact copies among the rows count once; two
+    different rows with one key raise :class:`DuplicateKeys`.  ``buckets`` are those
+    that :func:`touched_buckets` found, if it was called before.
+    """
+    if spec.mode != UPSERT:
+        raise ValueError(f"{spec.name} is not merged by key")
+    if buckets is None:
+        buckets = touched_buckets(spec, rows)
     if buckets:
+        rows = rows.select(*spec.column_names).distinct()
         after = merged(wh, spec, rows, buckets).withColumn("bucket", spec.bucket())
-        _write(wh, spec, after.repartition("bucket"))
+        # A number of its own keeps Spark from writing all buckets, being small, in one task.
+        _write(wh, spec, after.repartition(len(buckets), "bucket"))
     return _changed(wh, spec, [str(b) for b in buckets])
 
 

@@ -78,6 +78,20 @@ def test_failed_gates_raise_and_a_rerun_replaces_all_results(spark, tmp_path):
     assert {(r.layer, r.success) for r in results.where(F.col("partition") == FIRST).collect()} == {("bronze", False)}
 
 
+def test_a_batch_stores_the_results_of_all_layers_in_one_write(spark, tmp_path, monkeypatch):
+    feeds = write_feeds(tmp_path, [f"('{FIRST}', 1, 'CA', '2023-05-01')"], [f"('{FIRST}', 'o1', 1)"])
+    database, written, write = new_database_name("once"), [], publish._write
+
+    def noted(warehouse, spec, rows):
+        written.append(spec.name)
+        write(warehouse, spec, rows)
+    monkeypatch.setattr(publish, "_write", noted)
+    run_batch(spark, feeds, str(tmp_path / "warehouse"), FIRST, database)
+    assert written.count("validation_results") == 1
+    results = Warehouse(spark, str(tmp_path / "warehouse"), database).table(VALIDATION_RESULTS)
+    assert {r.layer for r in results.collect()} == {"bronze", "gold"}
+
+
 def test_rerun_of_the_oldest_batch_changes_no_table(spark, tmp_path):
     """The second batch corrects the first one's version and adds a newer one."""
     root, database = str(tmp_path / "warehouse"), new_database_name("daily")
