@@ -9,7 +9,7 @@ A closed version's ``datetime_updated`` is its closing time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import open_end, surrogate_key
@@ -22,9 +22,16 @@ DIMENSION_COLUMNS = ["id", "customer_surrogate_id", "first_name", "last_name", "
 CHANGE_COLUMNS = ["batch_label"] + DIMENSION_COLUMNS
 
 
-def chain_versions(vers: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Turn one-row-per-version input (id, datetime_updated, attributes) into dimension rows."""
-    chained = with_successor(vers, "id", "datetime_updated", "_next_t")
+def chain_versions(vers: DataFrame, keep: list[str] | None = None, one_task: bool = False) -> DataFrame:
+    """Turn one-row-per-version input (id, datetime_updated, attributes) into dimension rows.
+
+    With ``one_task`` one window chains the versions, which suits rows that are few.
+    """
+    if one_task:
+        chained = vers.withColumn("_next_t", F.lead("datetime_updated").over(
+            Window.partitionBy("id").orderBy("datetime_updated")))
+    else:
+        chained = with_successor(vers, "id", "datetime_updated", "_next_t")
     t, nxt = F.col("datetime_updated"), F.col("_next_t")
     return chained.select(
         "id",
@@ -243,7 +250,7 @@ def _with_attributes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[newest[a].alias(a) for a in CUSTOMER_ATTRIBUTES])
 
 
-def fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def fold(stored: DataFrame, incoming: DataFrame, one_task: bool = False) -> DataFrame:
     """The dimension rows that change when ``incoming`` (one or more batches) is folded in.
 
     ``stored`` has the dimension columns and ``sent_in``, the newest batch that sent
@@ -254,6 +261,8 @@ def fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     ``changed`` marks new, closed and corrected versions; a version that was only
     sent again as it was gets a new ``sent_in`` and no mark.
+
+    ``one_task`` saves the shuffles where all rows are few.
     """
     new = versions(incoming).select("id", "datetime_updated", *CUSTOMER_ATTRIBUTES,
                                     F.col("attrs_label").alias("sent_in"), F.lit(True).alias("_new"))
@@ -261,9 +270,10 @@ def fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     # Stored versions are named by valid_from: closing one rewrites its datetime_updated.
     known = history.select("id", F.col("valid_from").alias("datetime_updated"), *CUSTOMER_ATTRIBUTES,
                            "sent_in", F.lit(False).alias("_new"))
-    newest = (known.unionByName(new).groupBy("id", "datetime_updated")
+    both = known.unionByName(new)
+    newest = ((both.coalesce(1) if one_task else both).groupBy("id", "datetime_updated")
               .agg(F.max(F.struct("sent_in", "_new", *CUSTOMER_ATTRIBUTES)).alias("_top")))
-    chained = chain_versions(newest.select("id", "datetime_updated", "_top.*").drop("_new"), keep=["sent_in"])
+    chained = chain_versions(newest.select("id", "datetime_updated", "_top.*").drop("_new"), ["sent_in"], one_task)
     compared = F.struct(*[c for c in DIMENSION_COLUMNS if c != "customer_surrogate_id"])
     old = history.select("customer_surrogate_id", compared.alias("_row"), F.col("sent_in").alias("_sent_in"))
     changed = ~compared.eqNullSafe(F.col("_row"))

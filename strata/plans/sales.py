@@ -16,7 +16,6 @@ from strata.operators.facts import key_facts, mart_from_facts
 from strata.operators.versions import usable_rows
 from strata.plans.pipeline import Batch, Layer, together
 from strata.sources.feeds import CUSTOMER_COLUMNS, ORDER_COLUMNS, Feeds
-from strata.sources.publish import merged, stamp
 from strata.sources.tables import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, ORDERS
 
 
@@ -45,13 +44,11 @@ def sales_layers(feeds: Feeds) -> tuple[Layer, ...]:
                 "orders": feeds.orders(batch.spark).where(own).select(*ORDER_COLUMNS)}
 
     def silver(batch: Batch, inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        incoming = batch.keep(usable_rows(inputs["customer"]).withColumn("batch_label", F.lit(batch.label)))
-        near, _ = together(lambda: batch.stored_near(DIM_CUSTOMER, incoming), lambda: check_source_versions(incoming))
-        changes = batch.keep(fold(near, incoming))
-        changes.count()  # Spark then knows their size, and need not shuffle the dimension to join them.
-        dimension = merged(batch.wh, DIM_CUSTOMER, stamp(changes, batch.label))
+        incoming = usable_rows(inputs["customer"]).withColumn("batch_label", F.lit(batch.label))
+        changes = fold(batch.stored_near(DIM_CUSTOMER, incoming), incoming, one_task=batch.wh.is_small(DIM_CUSTOMER))
+        dimension, _ = together(lambda: batch.write(DIM_CUSTOMER, changes), lambda: check_source_versions(incoming))
         current = current_as_of(batch, dimension, inputs["orders"])
-        return {"dim_customer": changes, "fct_orders": key_facts(inputs["orders"], current)}
+        return {"dim_customer": dimension, "fct_orders": key_facts(inputs["orders"], current)}
 
     def gold(batch: Batch, inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
         facts = inputs["fct_orders"]

@@ -31,3 +31,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder; 0 if there is none."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0

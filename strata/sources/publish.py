@@ -72,11 +72,14 @@ def _changed(wh: Warehouse, spec: TableSpec, parts: list[str], whole: bool = Fal
 
 
 def write_batch(wh: Warehouse, spec: TableSpec, rows: DataFrame, label: str, count: int | None = None) -> Change:
-    """Write a batch's rows beside the current ones; ``count`` saves a look whether there are any."""
-    if count == 0 or (count is None and rows.isEmpty()):
-        return Change(spec, {label: ""})
+    """Write a batch's rows beside the current ones; ``count`` may tell that there are none."""
+    empty, change = Change(spec, {label: ""}), _changed(wh, spec, [label])
+    if count == 0:
+        return empty
+    # Writing no rows leaves what an unfinished run put into the free slot.
+    before = set() if count else set(wh.after(change).inputFiles())
     _write(wh, spec, rows.withColumn("partition", F.lit(label)))
-    return _changed(wh, spec, [label])
+    return change if count or set(wh.after(change).inputFiles()) - before else empty
 
 
 def write_batches(wh: Warehouse, spec: TableSpec, rows: DataFrame, whole: bool = False) -> Change:
@@ -93,16 +96,22 @@ def merged(wh: Warehouse, spec: TableSpec, rows: DataFrame, buckets: list[int] |
     return stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*spec.column_names))
 
 
-def touched_buckets(spec: TableSpec, rows: DataFrame) -> list[int]:
-    """The buckets that rows to merge fall in; two different rows with one key raise :class:`DuplicateKeys`."""
-    rows = rows.select(*spec.column_names).distinct()
+def merge_size(spec: TableSpec, rows: DataFrame) -> tuple[list[int], int]:
+    """The buckets that rows to merge fall in, and how many rows there are.
+
+    With a boolean column ``changed`` only the rows that have it count.  Two different rows with
+    one key raise :class:`DuplicateKeys`.
+    """
+    counted = F.count_if("changed") if "changed" in rows.columns else F.count(F.lit(1))
     no_null = F.expr(" AND ".join(f"{quote(k)} IS NOT NULL" for k in spec.keys))
-    per_key = rows.groupBy(*spec.keys, spec.bucket().alias("_bucket")).agg(F.count("*").alias("_n"))
+    per_row = rows.groupBy(*spec.column_names).agg(counted.alias("_counted"))
+    per_key = per_row.groupBy(*spec.keys, spec.bucket().alias("_bucket")).agg(
+        F.count("*").alias("_n"), F.sum("_counted").alias("_counted"))
     clash = F.when(no_null & (F.col("_n") > 1), F.struct(*spec.keys))
-    buckets, example = per_key.agg(F.sort_array(F.collect_set("_bucket")), F.max(clash)).first()
+    buckets, example, n = per_key.agg(F.sort_array(F.collect_set("_bucket")), F.max(clash), F.sum("_counted")).first()
     if example:
         raise DuplicateKeys(f"two different rows have the key {example.asDict()}")
-    return buckets
+    return buckets, n or 0
 
 
 def write_merge(wh: Warehouse, spec: TableSpec, rows: DataFrame, buckets: list[int] | None = None) -> Change:
@@ -111,12 +120,12 @@ def write_merge(wh: Warehouse, spec: TableSpec, rows: DataFrame, buckets: list[i
     A row replaces the stored row with the same key; other rows are added and nothing
     is deleted.  NULL never equals NULL.  Exact copies among the rows count once; two
     different rows with one key raise :class:`DuplicateKeys`.  ``buckets`` are those
-    that :func:`touched_buckets` found, if it was called before.
+    that :func:`merge_size` found, if it was called before.
     """
     if spec.mode != UPSERT:
         raise ValueError(f"{spec.name} is not merged by key")
     if buckets is None:
-        buckets = touched_buckets(spec, rows)
+        buckets, _ = merge_size(spec, rows)
     if buckets:
         rows = rows.select(*spec.column_names).distinct()
         after = merged(wh, spec, rows, buckets).withColumn("bucket", spec.bucket())

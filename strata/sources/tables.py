@@ -104,6 +104,8 @@ ALL_TABLES = (CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART, VALIDATION
               REJECTED_CUSTOMERS, REJECTED_ORDERS)
 
 SERVING = "serving"
+#: Bytes of stored files, both slots counted, up to which a table counts as small.
+SMALL_TABLE = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -149,9 +151,22 @@ class Warehouse:
     def in_buckets(self, spec: TableSpec, buckets: list[int]) -> DataFrame:
         """The current rows of some buckets; only their files are read."""
         slots = self.slots().get(spec.name, {})
-        names = [f"{b}/{slots[str(b)]}" for b in buckets if slots.get(str(b))]
+        return self._in_slots(spec, {str(b): slots.get(str(b)) for b in buckets})
+
+    def after(self, change: Change) -> DataFrame:
+        """What written slots will show: the whole table if it is merged by key, else the written batches."""
+        spec = change.spec
+        held = self.slots().get(spec.name, {}) if spec.mode == UPSERT and not change.whole else {}
+        return self._in_slots(spec, {**held, **change.slots})
+
+    def _in_slots(self, spec: TableSpec, slots: dict[str, str]) -> DataFrame:
+        names = [f"{part}/{slot}" for part, slot in slots.items() if slot]
         return self.spark.table(self.files_name(spec)).where(
-            F.concat("bucket", F.lit("/"), "slot").isin(names)).select(*spec.column_names)
+            F.concat(spec.part, F.lit("/"), "slot").isin(names)).select(*spec.column_names)
+
+    def is_small(self, spec: TableSpec) -> bool:
+        """Whether one task can read the whole table quickly."""
+        return fs.size(self.spark, self.location(spec)) <= SMALL_TABLE
 
     # -- current slots ------------------------------------------------------
     def slots(self) -> dict[str, dict[str, str]]:

@@ -15,8 +15,8 @@ from strata.plans.warehouse_queries import daily_batch
 from strata.session import new_database_name
 from strata.sources import publish
 from strata.sources.feeds import Feeds
-from strata.sources.tables import (ALL_TABLES, DIM_CUSTOMER, FCT_ORDERS, REJECTED_CUSTOMERS, REJECTED_ORDERS, RUN_LEDGER,
-                                   SALES_MART, UPSERT, VALIDATION_RESULTS, TableSpec, Warehouse)
+from strata.sources.tables import (ALL_TABLES, DIM_CUSTOMER, FCT_ORDERS, ORDERS, REJECTED_CUSTOMERS, REJECTED_ORDERS,
+                                   RUN_LEDGER, SALES_MART, UPSERT, VALIDATION_RESULTS, TableSpec, Warehouse)
 
 FIRST, SECOND = "2024-01-01-02-00-00", "2024-01-02-02-00-00"
 
@@ -191,6 +191,30 @@ def test_a_stop_at_any_step_keeps_the_old_rows(spark, tmp_path):
     assert stopped == len(steps) == 9
 
 
+def test_a_small_batch_starts_few_spark_jobs(spark, tmp_path):
+    """Each job costs time however few its rows are."""
+    feeds = write_feeds(tmp_path, [f"('{FIRST}', 1, 'CA', '2023-05-01')", f"('{SECOND}', 1, 'NY', '2023-06-01')"],
+                        [f"('{FIRST}', 'o1', 1)", f"('{SECOND}', 'o2', 1)"])
+    database = new_database_name("jobs")
+    run_batch(spark, feeds, str(tmp_path / "warehouse"), FIRST, database)
+    spark.sparkContext.setJobGroup(database, "the second batch")
+    try:
+        run_batch(spark, feeds, str(tmp_path / "warehouse"), SECOND, database)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(database)) <= 45
+
+
+def test_a_batch_without_rows_replaces_an_unused_slot(spark, tmp_path):
+    """Rows that lie in the free slot must not show when the batch is published empty."""
+    warehouse = Warehouse(spark, str(tmp_path), new_database_name("empty")).create([ORDERS])
+    rows = warehouse.table(ORDERS).drop("partition", "etl_inserted")
+    one = publish.small_table(spark, [("o1", 1, "i1", "Lamp", None, None)], ORDERS.columns)
+    publish.write_batch(warehouse, ORDERS, publish.stamp(one, FIRST), FIRST)  # never made current
+    publish.replace_partition(warehouse, ORDERS, publish.stamp(rows, FIRST), FIRST)
+    assert warehouse.table(ORDERS).isEmpty() and warehouse.slots()[ORDERS.name] == {FIRST: ""}
+
+
 def test_missing_datasets_are_named(spark, tmp_path):
     layer = Layer("silver", (ITEMS,), lambda batch, inputs: {}, inputs=("orders",))
     warehouse = Warehouse(spark, str(tmp_path), new_database_name("missing")).create([ITEMS, VALIDATION_RESULTS])
